@@ -142,6 +142,11 @@ def word_document_frequency(lines: DataFrame) -> DataFrame:
     return stats.document_frequency(documents.distinct_word_tokens(lines, key="file_path"))
 
 
+def word_document_frequency_of_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``term, document_count`` of word tokens over the report files of ``tables_dir``."""
+    return word_document_frequency(read_report_lines(spark, tables_dir))
+
+
 def doc_frequency_job_to(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
     """Write ``term<TAB>document_count`` text at ``out_path`` (which must not exist) and return the counts."""
     df = word_document_frequency(read_report_lines(spark, tables_dir))

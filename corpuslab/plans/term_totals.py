@@ -18,7 +18,11 @@ from corpuslab.sources.tables import read_table
 
 SAMPLE_SIZE = 10000
 SAMPLE_SEED = 42
-BY_DOCUMENT_COUNT = [F.desc("document_count"), F.asc("term")]
+
+
+def by_document_count() -> list:
+    """Document count descending, then term ascending (UTF-8 bytes)."""
+    return [F.desc("document_count"), F.asc("term")]
 
 
 def _term_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,7 +31,7 @@ def _term_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_terms(stats: DataFrame, n: int = 5) -> DataFrame:
     """``rank, term, total_tf, document_count``: the ``n`` terms in the most documents."""
-    return top_n(stats, BY_DOCUMENT_COUNT, n).select("rank", "term", "total_tf", "document_count")
+    return top_n(stats, by_document_count(), n).select("rank", "term", "total_tf", "document_count")
 
 
 def top_terms_by_document_count(spark: SparkSession, tables_dir: str, show: bool = True) -> DataFrame:
@@ -42,7 +46,7 @@ def top_terms_by_document_count(spark: SparkSession, tables_dir: str, show: bool
 def rank_term_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``rank, term, total_tf, document_count`` for every term, ranked without a one-task sort."""
     stats = _term_totals(spark, tables_dir)
-    ranked = global_row_number(stats, BY_DOCUMENT_COUNT, out_col="rank")
+    ranked = global_row_number(stats, by_document_count(), out_col="rank")
     return ranked.select("rank", "term", "total_tf", "document_count")
 
 

@@ -45,7 +45,7 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_path, file_name, text``: one unsplit UTF-8 record per file."""
-    return spark.read.option("wholetext", "true").text(path).select(
+    return spark.read.text(path, wholetext=True).select(
         _decoded_path().alias("file_path"),
         file_basename(_decoded_path()).alias("file_name"),
         F.make_valid_utf8(F.col("value")).alias("text"),
