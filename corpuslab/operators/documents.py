@@ -33,7 +33,9 @@ def line_tokens(
     """``file_path, line_no, file_name, tokens``: letter tokens of every distinct line.
 
     Tokens are computed before de-duplication so that the shuffle carries token
-    arrays rather than raw text; copies of a line give identical tokens.
+    arrays rather than raw text. Copies of a line are identical, so a plain
+    ``distinct`` over the projected columns removes them with a hash
+    aggregation (keeping one value per key with ``first`` would need a sort).
     """
     tokens = lines.select(
         "file_path",
@@ -41,7 +43,7 @@ def line_tokens(
         file_basename("file_path").alias("file_name"),
         letter_tokens("line", stop_words=stop_words).alias("tokens"),
     )
-    return tokens.dropDuplicates(["file_path", "line_no"]) if dedupe else tokens
+    return tokens.distinct() if dedupe else tokens
 
 
 def assemble_documents(
@@ -66,13 +68,13 @@ def assemble_documents(
     chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
     per_chunk = (
         tokens.groupBy(key, "file_path", chunk.alias("chunk"))
-        .agg(F.array_sort(F.collect_set(F.struct("line_no", tokens_col))).alias("lines"))
+        .agg(F.sort_array(F.collect_set(F.struct("line_no", tokens_col))).alias("lines"))
         .select(key, "file_path", "chunk", F.flatten(F.transform("lines", lambda r: r[tokens_col])).alias("words"))
     )
     return per_chunk.groupBy(key).agg(
         F.flatten(
             F.transform(
-                F.array_sort(F.collect_list(F.struct("file_path", "chunk", "words"))),
+                F.sort_array(F.collect_list(F.struct("file_path", "chunk", "words"))),
                 lambda r: r["words"],
             )
         ).alias(out_col)
@@ -97,7 +99,7 @@ def whole_texts(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     per_chunk = (
         lines.select("file_path", "line_no", F.coalesce("line", F.lit("")).alias("line"))
         .groupBy("file_path", chunk.alias("chunk"))
-        .agg(F.array_sort(F.collect_set(F.struct("line_no", "line"))).alias("lines"))
+        .agg(F.sort_array(F.collect_set(F.struct("line_no", "line"))).alias("lines"))
         .select(
             "file_path",
             "chunk",
@@ -106,7 +108,7 @@ def whole_texts(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
         )
     )
     return per_chunk.groupBy("file_path").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "text"))), lambda r: r["text"]), "\n").alias("text"),
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("chunk", "text"))), lambda r: r["text"]), "\n").alias("text"),
         F.sum("n").alias("n_lines"),
     )
 

@@ -123,7 +123,7 @@ def to_sparse_vectors(
     JVM by reading it as JSON against the vector type's own layout.
     """
     grouped = cells.groupBy(id_col).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(index_col).cast("int").alias("i"), F.col(value_col).cast("double").alias("x")))).alias("_cells")
+        F.sort_array(F.collect_list(F.struct(F.col(index_col).cast("int").alias("i"), F.col(value_col).cast("double").alias("x")))).alias("_cells")
     )
     entries = F.coalesce(F.col("_cells"), F.array().cast("array<struct<i:int,x:double>>"))
     as_struct = F.struct(

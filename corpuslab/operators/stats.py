@@ -58,7 +58,7 @@ def doc_term_bags(triples: DataFrame, key: str = "doc") -> DataFrame:
     """
     summed = triples.groupBy(key, "term").agg(F.sum("tf").cast("long").alias("tf"))
     return summed.groupBy(key).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("term", "tf")))).alias("bag"),
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("term", "tf")))).alias("bag"),
         F.count(F.lit(1)).alias("n_terms"),
     )
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA, DistributedLDAModel, LDAModel, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -29,19 +28,20 @@ DEFAULT_SEED = 1234
 
 
 def lda_input(vectors: DataFrame, n_docs: int, id_col: str = "id", docs_per_partition: int = DOCS_PER_PARTITION) -> DataFrame:
-    """``vectors`` hash-partitioned by id, sorted, checkpointed and persisted.
+    """``vectors`` hash-partitioned by id, sorted and checkpointed.
 
     The layout is fixed, so a seed reproduces a fit. The checkpoint cuts the
     lineage: every LDA iteration runs small jobs over this input, and a short
-    lineage keeps their scheduling cost low (about a third of an uncut plan's)
-    and lets a lost partition be re-read instead of recomputed.
+    lineage keeps their scheduling cost low and lets a lost partition be re-read
+    instead of recomputed. The result is deliberately not cached: MLlib's LDA
+    then persists its own converted copy of the vectors, which each iteration
+    reads directly (a cached DataFrame would be decoded again every iteration).
     """
     from corpuslab.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(vectors.sparkSession)
     parts = max(1, math.ceil(n_docs / docs_per_partition))
-    laid_out = vectors.repartition(parts, id_col).sortWithinPartitions(id_col).checkpoint(eager=True)
-    return laid_out.persist(StorageLevel.MEMORY_AND_DISK)
+    return vectors.repartition(parts, id_col).sortWithinPartitions(id_col).checkpoint(eager=True)
 
 
 def fit_online_lda(

@@ -29,7 +29,7 @@ SWEEP_KS = (8, 9, 12)
 def _show_topics(described: DataFrame, vocab: DataFrame, n_terms: int) -> None:
     decoded = topics.decode_terms(described, vocab)
     decoded.groupBy("topic").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "term"))), lambda r: r["term"]), " ").alias("terms")
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", "term"))), lambda r: r["term"]), " ").alias("terms")
     ).orderBy("topic").show(truncate=False)
 
 
