@@ -19,12 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.functions.text import file_basename, letter_tokens, token_lengths, word_tokens
-from corpuslab.operators.ranking import global_row_number
+from corpuslab.operators.ranking import global_row_number_counted
 
 # Lines per chunk when a document's tokens are assembled in order.
 CHUNK_LINES = 4096
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """``file_path, line_no, line`` with repeated rows removed.
+
+    Copies of a line are identical, so a plain ``distinct`` removes them with a
+    hash aggregation (keeping one value per key with ``first`` would need a sort).
+    """
+    return lines.select("file_path", "line_no", "line").distinct()
+
+
 def line_tokens(
     lines: DataFrame,
     stop_words: Iterable[str] | None = None,
@@ -32,18 +41,22 @@ def line_tokens(
 ) -> DataFrame:
     """``file_path, line_no, file_name, tokens``: letter tokens of every distinct line.
 
-    Tokens are computed before de-duplication so that the shuffle carries token
-    arrays rather than raw text. Copies of a line are identical, so a plain
-    ``distinct`` over the projected columns removes them with a hash
-    aggregation (keeping one value per key with ``first`` would need a sort).
+    Lines are de-duplicated before tokenising: the de-duplication shuffle is
+    needed anyway, and tokenising after it spreads the regular-expression work
+    over all shuffle partitions whatever the layout of the input files.
     """
-    tokens = lines.select(
+    source = distinct_lines(lines) if dedupe else lines
+    return source.select(
         "file_path",
         "line_no",
         file_basename("file_path").alias("file_name"),
         letter_tokens("line", stop_words=stop_words).alias("tokens"),
     )
-    return tokens.distinct() if dedupe else tokens
+
+
+def line_chunk(chunk_lines: int = CHUNK_LINES) -> F.Column:
+    """The chunk of consecutive line numbers a line belongs to."""
+    return F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
 
 
 def assemble_documents(
@@ -52,6 +65,7 @@ def assemble_documents(
     tokens_col: str = "tokens",
     chunk_lines: int = CHUNK_LINES,
     out_col: str = "all_words",
+    chunk_col: str | None = None,
 ) -> DataFrame:
     """One row per ``key`` with the tokens of all its lines in order.
 
@@ -63,9 +77,10 @@ def assemble_documents(
        ``chunk_lines`` lines, in parallel even for one huge file;
     2. per ``key`` sort the chunk arrays (one entry per chunk) and concatenate.
 
-    A key whose lines have no tokens gets ``[]``.
+    A key whose lines have no tokens gets ``[]``. ``chunk_col`` names a column
+    already holding :func:`line_chunk`, for inputs partitioned by it.
     """
-    chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
+    chunk = F.col(chunk_col) if chunk_col else line_chunk(chunk_lines)
     per_chunk = (
         tokens.groupBy(key, "file_path", chunk.alias("chunk"))
         .agg(F.sort_array(F.collect_set(F.struct("line_no", tokens_col))).alias("lines"))
@@ -82,9 +97,22 @@ def assemble_documents(
 
 
 def clean_documents(lines: DataFrame, stop_words: Iterable[str] | None = None) -> DataFrame:
-    """``file_name, all_words, all_word_lengths``: one cleaned row per document."""
-    tokens = line_tokens(lines, stop_words=stop_words, dedupe=False)
-    docs = assemble_documents(tokens)
+    """``file_name, all_words, all_word_lengths``: one cleaned row per document.
+
+    Raw lines are first hash-partitioned by ``(file_path, chunk)``; tokenising
+    then runs in parallel after that shuffle, and the chunk aggregation reuses
+    its partitioning, so the whole job has two shuffles and a huge file is
+    spread over as many partitions as it has chunks.
+    """
+    chunked = lines.withColumn("_chunk", line_chunk()).repartition("file_path", "_chunk")
+    tokens = chunked.select(
+        "file_path",
+        "line_no",
+        "_chunk",
+        file_basename("file_path").alias("file_name"),
+        letter_tokens("line", stop_words=stop_words).alias("tokens"),
+    )
+    docs = assemble_documents(tokens, chunk_col="_chunk")
     return docs.select("file_name", "all_words", token_lengths("all_words").alias("all_word_lengths"))
 
 
@@ -124,6 +152,17 @@ def distinct_word_tokens(lines: DataFrame, key: str = "file_path") -> DataFrame:
     return per_line.distinct()
 
 
+def assign_dense_ids_counted(
+    keys: DataFrame,
+    key: str,
+    id_col: str = "id",
+    num_partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """``(key, id)`` rows as in :func:`assign_dense_ids`, and the number of keys."""
+    distinct_keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    return global_row_number_counted(distinct_keys, [key], out_col=id_col, num_partitions=num_partitions)
+
+
 def assign_dense_ids(
     keys: DataFrame,
     key: str,
@@ -134,8 +173,7 @@ def assign_dense_ids(
 
     Keys are compared as Spark compares strings, by UTF-8 bytes. The numbering
     is a range-partitioned global row number (see
-    :func:`corpuslab.operators.ranking.global_row_number`), so no step moves all
-    keys into one task and the same keys get the same ids on any layout.
+    :func:`corpuslab.operators.ranking.global_row_number_counted`), so no step
+    moves all keys into one task and the same keys get the same ids on any layout.
     """
-    distinct_keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    return global_row_number(distinct_keys, [key], out_col=id_col, num_partitions=num_partitions)
+    return assign_dense_ids_counted(keys, key, id_col, num_partitions)[0]

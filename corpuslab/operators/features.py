@@ -119,23 +119,45 @@ def to_sparse_vectors(
     ``cells`` holds the non-zero ``(id, term_index, value)`` entries; ``doc_ids``
     lists every document, so documents without cells get an empty vector. Each
     group holds at most ``size`` entries (one per vocabulary term), whatever the
-    document's length. The struct is turned into a ``VectorUDT`` value inside the
-    JVM by reading it as JSON against the vector type's own layout.
+    document's length.
     """
-    grouped = cells.groupBy(id_col).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(index_col).cast("int").alias("i"), F.col(value_col).cast("double").alias("x")))).alias("_cells")
-    )
-    entries = F.coalesce(F.col("_cells"), F.array().cast("array<struct<i:int,x:double>>"))
-    as_struct = F.struct(
-        F.struct(
-            F.lit(0).cast("byte").alias("type"),
-            F.lit(int(size)).alias("size"),
-            F.transform(entries, lambda e: e["i"]).alias("indices"),
-            F.transform(entries, lambda e: e["x"]).alias("values"),
-        ).alias("v")
-    )
-    return (
-        doc_ids.select(id_col)
-        .join(grouped, id_col, "left")
-        .select(id_col, F.from_json(F.to_json(as_struct), _VECTOR_SCHEMA)["v"].alias(out_col))
-    )
+    return to_sparse_vector_columns(cells, doc_ids, size, {out_col: value_col}, id_col, index_col)
+
+
+def _field_getter(name: str):
+    return lambda e: e[name]
+
+
+def to_sparse_vector_columns(
+    cells: DataFrame,
+    doc_ids: DataFrame,
+    size: int,
+    columns: dict[str, str],
+    id_col: str = "id",
+    index_col: str = "term_index",
+) -> DataFrame:
+    """``id`` plus one sparse vector column per ``{out_col: value_col}`` entry, in one pass.
+
+    All vectors share the cells' indices, so one sorted collection per document
+    serves every column. The struct is turned into a ``VectorUDT`` value inside
+    the JVM by reading it as JSON against the vector type's own layout; no
+    Python runs per document.
+    """
+    fields = [F.col(index_col).cast("int").alias("i")] + [
+        F.col(v).cast("double").alias(f"x{n}") for n, v in enumerate(columns.values())
+    ]
+    grouped = cells.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_cells"))
+    entry_type = "array<struct<i:int," + ",".join(f"x{n}:double" for n in range(len(columns))) + ">>"
+    entries = F.coalesce(F.col("_cells"), F.array().cast(entry_type))
+    vector_cols = []
+    for n, out_col in enumerate(columns):
+        as_struct = F.struct(
+            F.struct(
+                F.lit(0).cast("byte").alias("type"),
+                F.lit(int(size)).alias("size"),
+                F.transform(entries, lambda e: e["i"]).alias("indices"),
+                F.transform(entries, _field_getter(f"x{n}")).alias("values"),
+            ).alias("v")
+        )
+        vector_cols.append(F.from_json(F.to_json(as_struct), _VECTOR_SCHEMA)["v"].alias(out_col))
+    return doc_ids.select(id_col).join(grouped, id_col, "left").select(id_col, *vector_cols)

@@ -8,24 +8,25 @@ offsets table has one row per partition, so it is the only thing broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.session import ensure_checkpoint_dir
 
 
-def global_row_number(
+def global_row_number_counted(
     df: DataFrame,
     order: list[Column | str],
     out_col: str = "row_number",
     num_partitions: int | None = None,
-) -> DataFrame:
-    """``df`` plus ``out_col`` = position from 0 in ``order``.
+) -> tuple[DataFrame, int]:
+    """``df`` plus ``out_col`` = position from 0 in ``order``, and the row count.
 
     ``order`` must be a total order on the rows (add a unique column to break
     ties), otherwise equal rows are numbered in an arbitrary order. The numbered
     rows are checkpointed once because range bounds come from a sample and a
-    second evaluation could pick different bounds.
+    second evaluation could pick different bounds. Only one count per partition
+    travels to the driver; the offsets go back as a literal array.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -37,14 +38,25 @@ def global_row_number(
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33))
         .checkpoint(eager=True)
     )
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (
-        numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(out_col, F.col("_offset") + F.col("_pos"))
-        .drop("_part", "_pos", "_offset")
-    )
+    sizes = dict(numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, total = [], 0
+    for part in range(max(sizes, default=-1) + 1):
+        offsets.append(total)
+        total += sizes.get(part, 0)
+    if not offsets:
+        return numbered.withColumn(out_col, F.col("_pos")).drop("_part", "_pos"), 0
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part") + 1)
+    return numbered.withColumn(out_col, offset + F.col("_pos")).drop("_part", "_pos"), total
+
+
+def global_row_number(
+    df: DataFrame,
+    order: list[Column | str],
+    out_col: str = "row_number",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """``df`` plus ``out_col`` = position from 0 in ``order`` (see :func:`global_row_number_counted`)."""
+    return global_row_number_counted(df, order, out_col, num_partitions)[0]
 
 
 def rank_within_groups(

@@ -39,3 +39,8 @@ def top_n(df: DataFrame, order: list[Column | str], n: int | None, rank_col: str
 
     head = df.orderBy(*order).limit(int(n))
     return head.withColumn(rank_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
+
+
+def preview(df: DataFrame, order: list[Column | str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows of a stage in a stated order, for display."""
+    return df.orderBy(*order).limit(n)

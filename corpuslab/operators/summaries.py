@@ -94,19 +94,16 @@ def kernel_density(
     a = F.col("vmin") - F.lit(pad_bandwidths) * F.col("h")
     b = F.col("vmax") + F.lit(pad_bandwidths) * F.col("h")
     step = (b - a) / F.lit(float(grid - 1))
-    joined = collapsed.join(stats, groups)
-    contributions = joined.select(
-        *groups,
-        "n",
-        "h",
-        a.alias("a"),
-        step.alias("step"),
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(grid - 1)),
-                lambda j: F.col("m") * F.exp(-F.pow(((a + j * step) - F.col("v")) / F.col("h"), 2) / 2.0),
-            )
-        ).alias("grid_index", "k"),
+    # One row per (distinct value, grid point); explode and arithmetic stay in
+    # generated code, and the sums are combined per task before the shuffle.
+    points = collapsed.join(stats, groups).select(
+        *groups, "v", "m", "n", "h", a.alias("a"), step.alias("step"),
+        F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_index"),
+    )
+    x = F.col("a") + F.col("grid_index") * F.col("step")
+    contributions = points.select(
+        *groups, "grid_index", "n", "h", "a", "step",
+        (F.col("m") * F.exp(-F.pow((x - F.col("v")) / F.col("h"), 2) / 2.0)).alias("k"),
     )
     summed = contributions.groupBy(*groups, "grid_index", "n", "h", "a", "step").agg(F.sum("k").alias("ksum"))
     return summed.select(
@@ -133,13 +130,10 @@ def histogram_density(values: DataFrame, value_col: str, grid: int = 200, bins:
     h = s * n ** -0.2
     step = (hi - lo) / (grid - 1)
     collapsed = values.groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("m"))
-    contributions = collapsed.select(
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(grid - 1)),
-                lambda j: F.col("m") * F.exp(-F.pow(((F.lit(lo) + j * F.lit(step)) - F.col("v")) / F.lit(h), 2) / 2.0),
-            )
-        ).alias("grid_index", "k")
+    points = collapsed.select("v", "m", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_index"))
+    x = F.lit(lo) + F.col("grid_index") * F.lit(step)
+    contributions = points.select(
+        "grid_index", (F.col("m") * F.exp(-F.pow((x - F.col("v")) / F.lit(h), 2) / 2.0)).alias("k")
     )
     density = F.col("ksum") / F.lit(n * h * SQRT_2PI)
     return (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from corpuslab.functions.stopwords import ENGLISH_STOP_WORDS
 from corpuslab.functions.text import file_basename
 from corpuslab.operators import documents, stats
+from corpuslab.operators.sampling import preview
 from corpuslab.operators.summaries import histogram
 from corpuslab.session import new_run_dir
 from corpuslab.sources.delimited import write_tsv
@@ -34,7 +35,7 @@ def clean_reports_to(spark: SparkSession, tables_dir: str, out_path: str, stop_w
     lines = read_report_lines(spark, tables_dir)
     stored = write_parquet(cleaned_corpus(lines, stop_words), out_path)
     if show:
-        stored.show(5, truncate=80)
+        preview(stored, ["file_name"]).show(truncate=80)
     return stored
 
 
@@ -161,16 +162,6 @@ def doc_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return doc_frequency_job_to(spark, tables_dir, new_run_dir(spark, "doc_frequency"))
 
 
-def doc_frequency_of_folder(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
-    """The document-frequency job on a folder of text files, each read as one unsplit record."""
-    from corpuslab.sources.textfiles import scan_whole_files
-
-    texts = scan_whole_files(spark, folder).select("file_path", F.col("text").alias("line"))
-    df = stats.document_frequency(documents.distinct_word_tokens(texts, key="file_path"))
-    write_tsv(df, "term", "document_count", out_path)
-    return df
-
-
 def report_plain_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``term, document_count, idf``: ``ln(N / df)`` of word tokens, N = report files."""
     lines = read_report_lines(spark, tables_dir)

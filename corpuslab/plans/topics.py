@@ -170,7 +170,7 @@ def infer_topics_new_reports(spark: SparkSession, tables_dir: str, new_share: fl
     """
     from corpuslab.functions.text import file_basename
     from corpuslab.operators import features
-    from corpuslab.operators.documents import assign_dense_ids
+    from corpuslab.operators.documents import assign_dense_ids_counted
     from corpuslab.plans.corpus import latest_deliveries
 
     vocab = read_table(spark, tables_dir, "vocab_model")
@@ -186,8 +186,7 @@ def infer_topics_new_reports(spark: SparkSession, tables_dir: str, new_share: fl
 
     out_dir = new_run_dir(spark, "topic_inference")
     cells = vectorize_with_vocabulary(old, vocab)
-    ids = assign_dense_ids(old.select(file_basename("file_path").alias("file_name")), "file_name", "id")
-    n_docs = ids.count()
+    ids, n_docs = assign_dense_ids_counted(old.select(file_basename("file_path").alias("file_name")), "file_name", "id")
     vectors = features.to_sparse_vectors(cells.join(ids, "file_name"), ids, n_terms)
     data = topics.lda_input(vectors, max(n_docs, 1))
     model = topics.fit_online_lda(data, k=ONLINE_K, max_iter=ONLINE_MAX_ITER, seed=topics.DEFAULT_SEED)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from corpuslab.functions.text import file_basename
 from corpuslab.operators import documents, features, stats
-from corpuslab.operators.sampling import top_n
+from corpuslab.operators.sampling import preview
 from corpuslab.session import new_run_dir
 from corpuslab.sources.sinks import load_vocabulary_model, save_vocabulary_model, vocabulary_frame, write_parquet
 from corpuslab.sources.tables import read_report_lines, read_table
@@ -51,8 +51,7 @@ def build_features(
     tokens = documents.line_tokens(lines, stop_words=stop_words)
     counts = stats.term_counts(tokens).persist(StorageLevel.MEMORY_AND_DISK)
     names = lines.select(file_basename("file_path").alias("file_name"))
-    doc_ids = documents.assign_dense_ids(names, "file_name", "id")
-    n_docs = doc_ids.count()
+    doc_ids, n_docs = documents.assign_dense_ids_counted(names, "file_name", "id")
     fitted = features.fit_vocabulary(stats.term_stats(counts), size=size, min_df=min_df, max_df=max_df, n_docs=n_docs)
     rows = fitted.orderBy("term_index").collect()
     if not rows:
@@ -80,21 +79,29 @@ def count_vectors(feats: ReportFeatures, value_col: str = "tf", out_col: str = "
 
 
 def vectorize_reports_to(spark: SparkSession, tables_dir: str, out_dir: str, show: bool = True) -> DataFrame:
-    """Fit the vocabulary, store the model, count vectors, TF-IDF vectors and long rows under ``out_dir``."""
+    """Fit the vocabulary and store the model, long rows, count vectors and TF-IDF vectors under ``out_dir``.
+
+    The long rows are written first and both vector columns are built from the
+    stored copy in one aggregation, so counts and IDF are computed once.
+    """
     from corpuslab.operators.documents import clean_documents
 
     lines = read_report_lines(spark, tables_dir)
     feats = build_features(lines)
     save_vocabulary_model(feats.terms, f"{out_dir}/vocabulary_model", min_tf=float(feats.min_tf))
-    cleaned = clean_documents(lines)
-    counted = feats.doc_ids.join(cleaned, "file_name").join(count_vectors(feats), "id")
-    write_parquet(counted.select("id", "file_name", "all_words", "all_word_lengths", "features"), f"{out_dir}/count_vectors")
-    weighted = feats.doc_ids.join(count_vectors(feats, "tfidf", "tfidf"), "id")
-    write_parquet(weighted.select("id", "file_name", "tfidf"), f"{out_dir}/tfidf_vectors")
     stored = write_parquet(vector_rows(feats), f"{out_dir}/vector_rows")
     feats.counts.unpersist()
+    vecs = features.to_sparse_vector_columns(stored, feats.doc_ids, len(feats.terms), {"features": "tf", "tfidf": "tfidf"})
+    vecs = vecs.join(feats.doc_ids, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = clean_documents(lines)
+    write_parquet(
+        vecs.join(cleaned, "file_name").select("id", "file_name", "all_words", "all_word_lengths", "features"),
+        f"{out_dir}/count_vectors",
+    )
+    write_parquet(vecs.select("id", "file_name", "tfidf"), f"{out_dir}/tfidf_vectors")
+    vecs.unpersist()
     if show:
-        stored.show(5, truncate=60)
+        preview(stored, ["id", "term_index"]).show(truncate=60)
     return stored
 
 

@@ -23,23 +23,20 @@ def _decoded_path() -> F.Column:
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path, file_name, line_no, line`` for every line under ``path``.
+    """``file_path, file_name, block_start, line_no, line`` for every line under ``path``.
 
-    ``line_no`` orders lines within a file: the start of the file split the line
-    was read from, then the line's position in that split. A trailing CR of
-    CRLF files is kept, as the line reader leaves it.
+    Large files are split across tasks. ``block_start`` is the byte offset of the
+    file split a line was read from and ``line_no`` increases with the line's
+    position inside that split, so ``(block_start, line_no)`` orders the lines
+    of a file without gathering the file in one task. A trailing CR of CRLF
+    files is kept, as the line reader leaves it.
     """
-    raw = spark.read.text(path).select(
-        F.make_valid_utf8(F.col("value")).alias("line"),
+    return spark.read.text(path).select(
         _decoded_path().alias("file_path"),
+        file_basename(_decoded_path()).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-    )
-    return raw.select(
-        "file_path",
-        file_basename("file_path").alias("file_name"),
-        F.struct("block_start", "row_id").alias("line_pos"),
-        "line",
+        F.monotonically_increasing_id().alias("line_no"),
+        F.make_valid_utf8(F.col("value")).alias("line"),
     )
 
 

@@ -2,7 +2,7 @@
 
 import os
 
-from corpuslab.plans.corpus import doc_frequency_of_folder
+from corpuslab.plans.folder import clean_folder, doc_frequency_of_folder, folder_term_stats
 from corpuslab.sources.tables import read_table
 from corpuslab.sources.textfiles import scan_text_lines, scan_whole_files
 
@@ -28,7 +28,7 @@ def test_scan_text_lines_tags_lines_with_files(spark, scratch):
     rows = scan_text_lines(spark, folder).collect()
     by_file = {}
     for r in rows:
-        by_file.setdefault(r["file_name"], []).append((r["line_pos"], r["line"]))
+        by_file.setdefault(r["file_name"], []).append(((r["block_start"], r["line_no"]), r["line"]))
     assert [l for _, l in sorted(by_file["a.txt"])] == ["Profit rose", "year-end"]
     assert "with space.txt" in by_file
     assert any(r["file_path"].endswith("/docs/with space.txt") for r in rows)
@@ -53,3 +53,28 @@ def test_document_frequency_of_a_folder(spark, scratch):
 def test_tables_read_with_declared_schema(spark, data_dir):
     lines = read_table(spark, os.path.join(data_dir, "sf0.001"), "report_lines")
     assert [f.dataType.simpleString() for f in lines.schema.fields] == ["string", "bigint", "string"]
+
+
+def test_clean_folder_keeps_line_order(spark, scratch):
+    folder = os.path.join(scratch, "big")
+    os.makedirs(folder)
+    # A made-up report long enough to span several file splits.
+    words = [f"word{chr(97 + i % 26)}{chr(97 + (i // 26) % 26)}" for i in range(40000)]
+    with open(os.path.join(folder, "long.txt"), "w") as f:
+        for i in range(0, len(words), 8):
+            f.write(" ".join(words[i:i + 8]).replace("0", "") + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 1
+        cleaned = clean_folder(spark, folder, os.path.join(scratch, "cleaned")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(cleaned) == 1
+    assert cleaned[0]["all_words"] == [w.replace("0", "") for w in words]
+
+
+def test_folder_term_stats(spark, scratch):
+    folder = _write_folder(scratch)
+    got = {r["term"]: (r["total_tf"], r["document_count"]) for r in folder_term_stats(spark, folder).collect()}
+    assert got["profit"] == (2, 2)
+    assert got["yearend"] == (1, 1)

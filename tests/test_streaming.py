@@ -99,3 +99,27 @@ def test_incremental_ingest_matches_batch(spark):
     lines = corpus.read_report_lines(spark, tables_dir("sf0.01"))
     files = corpus.latest_deliveries(corpus.read_report_files(spark, tables_dir("sf0.01")))
     assert got.count() == lines.select("file_path").distinct().join(files.where("size_bytes > 0"), "file_path").count()
+
+
+def test_incremental_ingest_restarts_and_handles_late_and_empty_deliveries(spark, scratch):
+    from corpuslab.plans.sql_checks import load_sql
+    from sqlcompare import compare
+
+    folder = tables_dir("sf0.01")
+    table = pq.read_table(os.path.join(folder, "report_files.parquet"))
+    # Newest deliveries first, so older re-deliveries of a path arrive late.
+    ordered = table.sort_by([("landed_at", "descending")])
+    pieces = _split(ordered, 4) + [ordered.slice(0, 3)]
+    src = os.path.join(scratch, "landing")
+    out = os.path.join(scratch, "out")
+    os.makedirs(src)
+    for i, p in enumerate(pieces[:2]):
+        _deliver(src, "report_files", p, i)
+    query, log = jobs.run_incremental_report_ingest(spark, src, folder, out, max_files_per_trigger=1)
+    query.awaitTermination()
+    for i, p in enumerate(pieces[2:], start=2):
+        _deliver(src, "report_files", p, i)
+    query, log = jobs.run_incremental_report_ingest(spark, src, folder, out, max_files_per_trigger=1)
+    query.awaitTermination()
+    ok, message = compare(log.read(spark), load_sql("incremental_report_ingest"), folder)
+    assert ok, message
