@@ -2,8 +2,8 @@
 
 The folder is read line by line (:func:`corpuslab.sources.textfiles.scan_text_lines`),
 so a large file is split across tasks; the document-frequency job reads each
-file as one unsplit record, as its older MapReduce form did. Documents are
-keyed by base name, as in the table-based jobs.
+file as one unsplit record. Documents are keyed by base name, as in the
+table-based jobs.
 """
 
 from __future__ import annotations

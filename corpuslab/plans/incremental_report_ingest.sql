@@ -12,7 +12,7 @@ WITH latest AS (
 lines AS (
     SELECT DISTINCT file_path, line_no, line FROM report_lines
 )
-SELECT l.file_path, l.landed_at, flatten(list(list_filter(regexp_split_to_array(lower(regexp_replace(coalesce(x.line, ''), '[^\p{L} \t\n\x0B\f\r]|[\x{4E00}-\x{9FFF}]', '', 'g')), '[ \t\n\x0B\f\r]+'), lambda w: length(w) >= 3) ORDER BY x.line_no)) AS all_words
+SELECT l.file_path, CAST(l.landed_at AS TIMESTAMP) AS landed_at, flatten(list(list_filter(regexp_split_to_array(lower(regexp_replace(coalesce(x.line, ''), '[^\p{L} \t\n\x0B\f\r]|[\x{4E00}-\x{9FFF}]', '', 'g')), '[ \t\n\x0B\f\r]+'), lambda w: length(w) >= 3) ORDER BY x.line_no)) AS all_words
 FROM latest l JOIN lines x ON x.file_path = l.file_path
 WHERE l.size_bytes > 0
 GROUP BY l.file_path, l.landed_at

@@ -6,4 +6,6 @@ WITH latest AS (
         FROM (SELECT DISTINCT file_path, size_bytes, modified_at, landed_at FROM report_files)
     ) WHERE rn = 1
 )
-SELECT file_path, size_bytes, modified_at, landed_at, CAST(deliveries AS BIGINT) AS deliveries FROM latest
+SELECT file_path, size_bytes, CAST(modified_at AS TIMESTAMP) AS modified_at, CAST(landed_at AS TIMESTAMP) AS landed_at,
+       CAST(deliveries AS BIGINT) AS deliveries
+FROM latest

@@ -34,6 +34,9 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Checkpointed intermediates (dense ids, LDA inputs) are removed once
+        # nothing references them, so long sessions do not fill the shared folder.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streaming state (de-duplication keys, running aggregates) in RocksDB,
         # so state larger than memory spills to disk instead of failing.
         "spark.sql.streaming.stateStore.providerClass": (
