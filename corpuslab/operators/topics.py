@@ -117,11 +117,17 @@ def describe_topics(model: LDAModel, n_terms: int = 30) -> DataFrame:
 def decode_terms(topics: DataFrame, vocab: DataFrame) -> DataFrame:
     """Adds ``term`` to rows with a ``term_index``; an index missing from ``vocab`` fails the job.
 
-    The vocabulary is bounded by its own size parameter and is broadcast.
+    ``topics`` holds topic descriptions, bounded by models x topics x terms per
+    topic. The vocabulary may be large (a global vocabulary grows with the
+    data), so it is first cut down to the indices the topics use, by a semi
+    join that broadcasts only those indices; the cut-down vocabulary, at most one
+    row per used index, is then broadcast back to the topic rows.
     """
     from corpuslab.sources.delimited import true_or_fail
 
-    joined = topics.join(F.broadcast(vocab.select("term_index", F.col("term").alias("_term"))), "term_index", "left")
+    used = topics.select("term_index").distinct()
+    wanted = vocab.select("term_index", F.col("term").alias("_term")).join(F.broadcast(used), "term_index", "left_semi")
+    joined = topics.join(F.broadcast(wanted), "term_index", "left")
     message = F.concat(F.lit("term index not in the vocabulary: "), F.col("term_index").cast("string"))
     return joined.where(true_or_fail(F.col("_term").isNotNull(), message)).withColumnRenamed("_term", "term")
 

@@ -72,3 +72,15 @@ def test_same_layout_and_seed_repeat_the_fit(spark):
     assert ta == tb
     first.unpersist()
     second.unpersist()
+
+
+def test_decoding_fails_on_an_unknown_index(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    topics_df = spark.createDataFrame([(0, 0, 1, 0.5), (0, 1, 7, 0.25)], "topic int, rank int, term_index int, weight double")
+    vocab = spark.createDataFrame([(1, "bank"), (2, "loan")], "term_index int, term string")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        topics.decode_terms(topics_df, vocab).collect()
+    ok = topics.decode_terms(topics_df.where("term_index = 1"), vocab).collect()
+    assert [(r["term_index"], r["term"]) for r in ok] == [(1, "bank")]
