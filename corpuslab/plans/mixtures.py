@@ -169,3 +169,47 @@ def approx_topic_quartiles(spark: SparkSession, tables_dir: str, accuracy: int =
         F.element_at(F.array(*[F.lit(p) for p in QUARTILES]), F.col("i") + 1).alias("p"),
         "value",
     )
+
+
+TOP_DOCUMENTS = 10
+
+
+def topic_top_documents(spark: SparkSession, tables_dir: str, n: int = TOP_DOCUMENTS) -> DataFrame:
+    """``topic, rank, id, weight``: the ``n`` documents weighing most on each topic.
+
+    Ties break by id. The filter on the row number lets Spark keep only the
+    top ``n`` per topic inside every task before the shuffle, so a topic
+    carried by most documents is never sorted in one task.
+    """
+    from pyspark.sql import Window
+
+    values = topic_weights_long(_mixtures(spark, tables_dir))
+    w = Window.partitionBy("topic").orderBy(F.desc("weight"), F.asc("id"))
+    top = values.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
+    return top.select("topic", (F.col("_rn") - 1).cast("int").alias("rank"), "id", "weight")
+
+
+def dominant_topic_share(spark: SparkSession, tables_dir: str, k: int = N_TOPICS) -> DataFrame:
+    """``topic, n_docs, share``: documents whose heaviest topic is each topic.
+
+    The dominant topic is the lowest-numbered topic holding the document's
+    largest weight; all-zero mixtures have none and are left out. ``share`` is
+    ``n_docs`` over all documents with a dominant topic. One row per topic
+    0..k-1, zero counts included.
+    """
+    from pyspark.sql import Window
+
+    dist = F.col("topic_distribution")
+    heaviest = F.array_max(dist)
+    dominant = _mixtures(spark, tables_dir).where(heaviest > 0).select(
+        (F.array_position(dist, heaviest) - 1).cast("int").alias("topic")
+    )
+    counts = dominant.groupBy("topic").agg(F.count(F.lit(1)).alias("n_docs"))
+    topics_df = spark.range(k).select(F.col("id").cast("int").alias("topic"))
+    # Both sides have at most k rows.
+    full = topics_df.join(F.broadcast(counts), "topic", "left").select(
+        "topic", F.coalesce("n_docs", F.lit(0)).cast("long").alias("n_docs")
+    )
+    # A window over the k per-topic rows (never over documents) gives the total.
+    total = F.sum("n_docs").over(Window.partitionBy())
+    return full.select("topic", "n_docs", F.try_divide(F.col("n_docs"), total).alias("share"))

@@ -125,15 +125,16 @@ def report_smoothed_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_tfidf_terms_per_report(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """``file_name, rank, term_index, term, tfidf``: each document's ``n`` heaviest TF-IDF terms.
 
-    A document has at most one row per vocabulary term, so the per-document
-    window sorts a group bounded by the vocabulary size.
+    A document has at most one row per vocabulary term, so each window group is
+    bounded by the vocabulary size; filtering on the row number itself lets
+    Spark keep only the top ``n`` per document in every task before the shuffle.
     """
     from pyspark.sql import Window
 
     rows = vector_rows(build_features(read_report_lines(spark, tables_dir)))
     w = Window.partitionBy("id").orderBy(F.desc("tfidf"), F.asc("term_index"))
-    ranked = rows.withColumn("rank", (F.row_number().over(w) - 1).cast("int")).where(F.col("rank") < n)
-    return ranked.select("file_name", "rank", "term_index", "term", "tfidf")
+    ranked = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
+    return ranked.select("file_name", (F.col("_rn") - 1).cast("int").alias("rank"), "term_index", "term", "tfidf")
 
 
 def unused_vocabulary_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

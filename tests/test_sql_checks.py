@@ -51,6 +51,8 @@ JOBS = [
     ("compare_model_weights", mixtures.compare_model_weights),
     ("topic_lead_weight", mixtures.topic_lead_weight),
     ("compare_weight_density", mixtures.compare_weight_density),
+    ("topic_top_documents", mixtures.topic_top_documents),
+    ("dominant_topic_share", mixtures.dominant_topic_share),
     ("latest_report_deliveries", streaming.latest_report_deliveries),
     ("incremental_report_ingest", streaming.incremental_report_ingest),
     ("stream_term_count_lines", streaming.stream_term_count_lines),
