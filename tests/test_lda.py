@@ -84,3 +84,28 @@ def test_decoding_fails_on_an_unknown_index(spark):
         topics.decode_terms(topics_df, vocab).collect()
     ok = topics.decode_terms(topics_df.where("term_index = 1"), vocab).collect()
     assert [(r["term_index"], r["term"]) for r in ok] == [(1, "bank")]
+
+
+def test_inference_from_a_stored_model_matches_direct_inference(spark, scratch):
+    from corpuslab.plans.topics import infer_topics
+
+    vectors, vocab = _planted(spark)
+    data = topics.lda_input(vectors, 61)
+    model = topics.fit_online_lda(data, k=2, max_iter=20, seed=1234, subsampling_rate=1.0)
+    topics.save_model(model, f"{scratch}/model")
+    # Report lines made up for the test: each planted document as one text line,
+    # plus a document whose words are all outside the vocabulary.
+    rows = []
+    for doc in range(60):
+        words = SET_A if doc % 2 == 0 else SET_B
+        text = " ".join(w for j, w in enumerate(words) for _ in range(2 + (doc + j) % 3))
+        rows.append((f"/landing/new/doc{doc:03d}.txt", 0, text))
+    rows.append(("/landing/new/other.txt", 0, "unrelated wording entirely"))
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    got = {(r["file_name"], r["topic"]): r["weight"] for r in infer_topics(f"{scratch}/model", lines, vocab, 10).collect()}
+    assert len(got) == 61 * 2
+    assert got[("other.txt", 0)] == 0.0 and got[("other.txt", 1)] == 0.0
+    direct = {(r["id"], r["topic"]): r["weight"] for r in topics.topic_mixtures(model, data).collect()}
+    for doc in range(60):
+        for t in range(2):
+            assert got[(f"doc{doc:03d}.txt", t)] == pytest.approx(direct[(doc, t)], abs=1e-6)
