@@ -119,24 +119,31 @@ def lda_em_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lda_em_reports_to(spark, tables_dir, new_run_dir(spark, "lda_em_reports"))
 
 
-def lda_topic_count_sweep(spark: SparkSession, tables_dir: str, ks=SWEEP_KS) -> DataFrame:
+def lda_topic_count_sweep(spark: SparkSession, tables_dir: str, ks=SWEEP_KS, parallelism: int | None = None) -> DataFrame:
     """``k, topic, rank, term_index, term, weight``: online LDA for several topic counts.
 
-    The vectors are built and laid out once and reused by every fit.
+    The vectors are built and laid out once and shared by every fit. The fits
+    are independent, so they are submitted from ``parallelism`` driver threads
+    at once (as model tuning does); each fit's result depends only on its input
+    layout and seed, not on what runs beside it.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     feats = build_features(read_report_lines(spark, tables_dir))
     data = topics.lda_input(count_vectors(feats), feats.n_docs)
-    parts = []
-    for k in ks:
+
+    def fit_and_describe(k: int):
         model = topics.fit_online_lda(data, k=k, max_iter=ONLINE_MAX_ITER, seed=topics.DEFAULT_SEED)
         described = topics.describe_topics(model, TOP_TERMS).withColumn("k", F.lit(int(k)))
-        parts.append(described.cache())
-        parts[-1].count()
+        return [tuple(r) for r in described.collect()]
+
+    with ThreadPoolExecutor(max_workers=parallelism or len(ks)) as pool:
+        results = list(pool.map(fit_and_describe, ks))
     data.unpersist()
     feats.counts.unpersist()
-    swept = parts[0]
-    for p in parts[1:]:
-        swept = swept.unionByName(p)
+    # Small: k topics x 30 terms per fit.
+    rows = [row for fit in results for row in fit]
+    swept = spark.createDataFrame(rows, "topic int, rank int, term_index int, weight double, k int")
     return topics.decode_terms(swept, feats.vocab).select("k", "topic", "rank", "term_index", "term", "weight")
 
 
