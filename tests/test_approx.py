@@ -1,7 +1,6 @@
 """Bounded-error jobs stay within their stated bounds of the exact answers."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from corpuslab.plans import approx, corpus, mixtures, term_totals
 from corpuslab.sources.tables import read_table
@@ -39,8 +38,8 @@ def test_top_terms_band(spark, folder):
 
 
 def test_quartiles_within_rank_error(spark, folder):
-    rows = approx_rows = mixtures.approx_topic_quartiles(spark, folder).collect()
-    assert len(rows) == 36
+    approx_rows = mixtures.approx_topic_quartiles(spark, folder).collect()
+    assert len(approx_rows) == 36
     values = mixtures.topic_weights_long(read_table(spark, folder, "topic_mixtures"))
     by_topic = {}
     for r in values.collect():

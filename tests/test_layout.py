@@ -4,7 +4,6 @@ import contextlib
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from corpuslab.operators import documents, features, sampling, stats, summaries
 from corpuslab.plans import corpus, mixtures, term_totals

@@ -3,7 +3,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from corpuslab.plans import corpus
 from corpuslab.streaming import jobs

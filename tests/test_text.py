@@ -1,7 +1,6 @@
 """Tokenisers, base names and the stop-word list on worked examples."""
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import functions as F
 
 from corpuslab.functions.stopwords import ENGLISH_STOP_WORDS
 from corpuslab.functions.text import file_basename, letter_tokens, token_lengths, word_tokens

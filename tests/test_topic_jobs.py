@@ -1,6 +1,5 @@
 """End-to-end topic jobs on the mid-size tables keep the laws of their results."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from corpuslab.functions.stopwords import ENGLISH_STOP_WORDS
