@@ -167,3 +167,33 @@ def report_plain_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_report_lines(spark, tables_dir)
     n_files = lines.select("file_path").distinct().count()
     return stats.plain_idf(word_document_frequency(lines), n_files)
+
+
+def token_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word_length, n``: letter tokens of the whole corpus counted by length, repeats included.
+
+    The corpus-wide view of the cleaned documents' ``all_word_lengths``; counted
+    from distinct lines with partial aggregation, never from whole documents.
+    """
+    tokens = documents.line_tokens(read_report_lines(spark, tables_dir))
+    lengths = tokens.select(F.explode("tokens").alias("t")).select(F.length("t").cast("int").alias("word_length"))
+    return lengths.groupBy("word_length").agg(F.count(F.lit(1)).alias("n"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_name, n_tokens, n_terms``: letter tokens and distinct terms of every document.
+
+    Documents without tokens have zeros. Built from the per-document term
+    counts, so a huge document is summed across many tasks.
+    """
+    lines = read_report_lines(spark, tables_dir)
+    counts = stats.term_counts(documents.line_tokens(lines))
+    per_doc = counts.groupBy("file_name").agg(
+        F.sum("tf").cast("long").alias("n_tokens"), F.count(F.lit(1)).alias("n_terms")
+    )
+    names = lines.select(file_basename("file_path").alias("file_name")).distinct()
+    return names.join(per_doc, "file_name", "left").select(
+        "file_name",
+        F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"),
+        F.coalesce("n_terms", F.lit(0)).cast("long").alias("n_terms"),
+    )

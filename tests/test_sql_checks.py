@@ -18,6 +18,8 @@ JOBS = [
     ("report_term_counts", corpus.report_term_counts),
     ("report_term_stats", corpus.report_term_stats),
     ("report_df_histogram", corpus.report_df_histogram),
+    ("token_length_histogram", corpus.token_length_histogram),
+    ("document_token_counts", corpus.document_token_counts),
     ("report_distinct_word_tokens", corpus.report_distinct_word_tokens),
     ("doc_frequency_job", corpus.doc_frequency_job),
     ("report_plain_idf", corpus.report_plain_idf),
