@@ -194,8 +194,10 @@ def infer_topics_new_reports(spark: SparkSession, tables_dir: str, new_share: fl
     out_dir = new_run_dir(spark, "topic_inference")
     cells = vectorize_with_vocabulary(old, vocab)
     ids, n_docs = assign_dense_ids_counted(old.select(file_basename("file_path").alias("file_name")), "file_name", "id")
+    if n_docs == 0:
+        raise ValueError("no report landed before the cutoff, so there is nothing to fit the stored model on")
     vectors = features.to_sparse_vectors(cells.join(ids, "file_name"), ids, n_terms)
-    data = topics.lda_input(vectors, max(n_docs, 1))
+    data = topics.lda_input(vectors, n_docs)
     model = topics.fit_online_lda(data, k=ONLINE_K, max_iter=ONLINE_MAX_ITER, seed=topics.DEFAULT_SEED)
     topics.save_model(model, f"{out_dir}/model")
     data.unpersist()
