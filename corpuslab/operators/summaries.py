@@ -23,8 +23,8 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from corpuslab.operators.ranking import rank_within_groups
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -149,57 +149,147 @@ def histogram_density(values: DataFrame, value_col: str, grid: int = 200, bins:
 
 
 QUARTILES = (0.25, 0.5, 0.75)
+# Buckets per narrowing pass and the largest set of values sorted per target.
+SELECT_BUCKETS = 1024
+SELECT_MAX_SORTED = 50000
+SELECT_MAX_PASSES = 12
+
+
+def _with_fields(schema: T.StructType, extra: list) -> T.StructType:
+    """A new schema: ``schema``'s fields followed by ``extra`` ``(name, type)`` fields."""
+    return T.StructType([*schema.fields, *[T.StructField(n, t) for n, t in extra]])
+
+
+def exact_order_statistics(
+    values: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    targets: DataFrame,
+    buckets: int = SELECT_BUCKETS,
+    max_sorted: int = SELECT_MAX_SORTED,
+    max_passes: int = SELECT_MAX_PASSES,
+) -> DataFrame:
+    """``<groups>, _rank, _v``: the value at each 0-based rank of ``targets`` (``<groups>, _rank``).
+
+    Exact selection without sorting the data. Each pass splits every target's
+    current value range into ``buckets`` equal-width buckets and counts values
+    per bucket, with partial aggregation in every task; the target's rank
+    then falls into one bucket, which becomes the next range. A target is done
+    when its range holds a single value, or few enough values (``max_sorted``)
+    to sort them in one task. Only the per-target state (at most ``buckets``
+    rows per target) reaches the driver between passes.
+    """
+    spark = values.sparkSession
+    v = F.col(value_col).cast("double")
+    base = values.select(*group_cols, v.alias("_v"))
+    state = (
+        base.groupBy(*group_cols)
+        .agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count(F.lit(1)).alias("_n"))
+        .join(targets.select(*group_cols, "_rank").distinct(), group_cols)
+        .select(*group_cols, "_rank", "_lo", "_hi", F.col("_n").alias("_in"), F.lit(0).cast("long").alias("_below"))
+    )
+    rows = [r.asDict() for r in state.collect()]
+    keys = [*group_cols, "_rank"]
+    schema = state.schema
+
+    def open_targets(rs):
+        return [r for r in rs if r["_lo"] != r["_hi"] and r["_in"] > max_sorted]
+
+    for _ in range(max_passes):
+        todo = open_targets(rows)
+        if not todo:
+            break
+        bounds = spark.createDataFrame(todo, schema)
+        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
+        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
+        counted = (
+            base.join(F.broadcast(bounds), group_cols)
+            .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+            .groupBy(*keys, bucket.alias("_b"))
+            .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
+            .collect()
+        )
+        by_target = {}
+        for c in counted:
+            by_target.setdefault(tuple(c[k] for k in keys), []).append(c)
+        narrowed = {}
+        for r in todo:
+            key = tuple(r[k] for k in keys)
+            below = r["_below"]
+            for c in sorted(by_target[key], key=lambda c: c["_b"]):
+                if below + c["_c"] > r["_rank"]:
+                    narrowed[key] = {**r, "_lo": c["_bmin"], "_hi": c["_bmax"], "_in": c["_c"], "_below": below}
+                    break
+                below += c["_c"]
+        rows = [narrowed.get(tuple(r[k] for k in keys), r) for r in rows]
+
+    done = [r for r in rows if r["_lo"] == r["_hi"]]
+    rest = [r for r in rows if r["_lo"] != r["_hi"]]
+    result = spark.createDataFrame(
+        [(*[r[g] for g in group_cols], r["_rank"], float(r["_lo"])) for r in done],
+        _with_fields(values.select(*group_cols).schema, [("_rank", T.LongType()), ("_v", T.DoubleType())]),
+    )
+    if rest:
+        bounds = spark.createDataFrame(rest, schema)
+        picked = (
+            base.join(F.broadcast(bounds), group_cols)
+            .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+            .groupBy(*keys, "_below")
+            .agg(F.sort_array(F.collect_list("_v")).alias("_sorted"))
+            .select(*keys, F.element_at("_sorted", (F.col("_rank") - F.col("_below") + 1).cast("int")).alias("_v"))
+        )
+        result = result.unionByName(picked)
+    return result
 
 
 def box_stats(values: DataFrame, group_cols: list[str], value_col: str, id_col: str) -> DataFrame:
     """``<groups>, n, q1, median, q3, whisker_lo, whisker_hi`` per group, exactly.
 
-    Quartiles need the values at ranks ``floor(p(n-1))`` and ``ceil(p(n-1))``.
-    Ranks come from a range-partitioned sort of ``(group, value, id)``, so even a
-    group holding most rows is sorted across many tasks; only the six needed
-    ranks per group are joined back. Whiskers are conditional minima and maxima,
-    combined per task before the shuffle.
+    Quartiles interpolate between the values at ranks ``floor(p(n-1))`` and
+    ``ceil(p(n-1))``, found by exact selection
+    (:func:`exact_order_statistics`): a few counting passes instead of sorting
+    the data, so even a group holding most rows is never gathered in one task.
+    Whiskers are conditional minima and maxima, combined per task before the
+    shuffle. ``id_col`` is not needed for the numbers and is accepted so the
+    outlier report can share the arguments.
     """
+    spark = values.sparkSession
     v = F.col(value_col).cast("double")
-    base = values.select(*group_cols, F.col(id_col), v.alias("_v"))
-    ranked = rank_within_groups(base, group_cols, ["_v", id_col], out_col="_rank")
-    counts = base.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
+    base = values.select(*group_cols, v.alias("_v"))
+    counts = [r.asDict() for r in base.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n")).collect()]
     wanted = []
-    for p in QUARTILES:
-        pos = (F.col("n") - 1).cast("double") * F.lit(p)
-        wanted.append(
-            counts.select(*group_cols, F.lit(p).alias("p"), pos.alias("pos"), F.floor(pos).cast("long").alias("_rank"))
-        )
-        wanted.append(
-            counts.select(*group_cols, F.lit(p).alias("p"), pos.alias("pos"), F.ceil(pos).cast("long").alias("_rank"))
-        )
-    needed = wanted[0]
-    for w in wanted[1:]:
-        needed = needed.unionByName(w)
-    picked = needed.join(ranked.select(*group_cols, "_rank", "_v"), [*group_cols, "_rank"])
-    # Linear interpolation between the floor and ceil ranks.
-    frac = F.col("pos") - F.floor(F.col("pos"))
-    at = picked.groupBy(*group_cols, "p").agg(
-        F.min(F.struct("_rank", "_v")).alias("lo"), F.max(F.struct("_rank", "_v")).alias("hi"), F.first("pos").alias("pos")
-    )
-    quant = at.select(
-        *group_cols, "p", (F.col("lo._v") + (F.col("hi._v") - F.col("lo._v")) * frac).alias("q")
-    )
-    wide = quant.groupBy(*group_cols).agg(
-        F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q1"),
-        F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median"),
-        F.max(F.when(F.col("p") == 0.75, F.col("q"))).alias("q3"),
+    for r in counts:
+        for p in QUARTILES:
+            pos = (r["n"] - 1) * p
+            for rank in {math.floor(pos), math.ceil(pos)}:
+                wanted.append((*[r[g] for g in group_cols], int(rank)))
+    group_schema = base.select(*group_cols).schema
+    targets = spark.createDataFrame(wanted, _with_fields(group_schema, [("_rank", T.LongType())]))
+    at = {tuple(row)[:-1]: row["_v"] for row in exact_order_statistics(base, group_cols, "_v", targets).collect()}
+    rows = []
+    for r in counts:
+        g = tuple(r[c] for c in group_cols)
+        qs = []
+        for p in QUARTILES:
+            pos = (r["n"] - 1) * p
+            lo_v, hi_v = at[(*g, math.floor(pos))], at[(*g, math.ceil(pos))]
+            qs.append(lo_v + (hi_v - lo_v) * (pos - math.floor(pos)))
+        rows.append((*g, int(r["n"]), *qs))
+    # One row per group.
+    fences = spark.createDataFrame(
+        rows,
+        _with_fields(group_schema, [("n", T.LongType()), ("q1", T.DoubleType()), ("median", T.DoubleType()), ("q3", T.DoubleType())]),
     )
-    fences = wide.join(counts, group_cols).withColumn("_iqr", F.col("q3") - F.col("q1"))
+    fences = fences.withColumn("_iqr", F.col("q3") - F.col("q1"))
     low_fence = F.col("q1") - F.lit(1.5) * F.col("_iqr")
     high_fence = F.col("q3") + F.lit(1.5) * F.col("_iqr")
-    reach = base.join(fences, group_cols).groupBy(*group_cols).agg(
+    reach = base.join(F.broadcast(fences), group_cols).groupBy(*group_cols).agg(
         F.min(F.when(F.col("_v") >= low_fence, F.col("_v"))).alias("_wlo"),
         F.max(F.when(F.col("_v") <= high_fence, F.col("_v"))).alias("_whi"),
     )
     return fences.join(reach, group_cols).select(
         *group_cols,
-        F.col("n").cast("long").alias("n"),
+        "n",
         "q1",
         "median",
         "q3",

@@ -84,3 +84,22 @@ def test_histogram_density_matches_numpy(spark):
     assert [r["x"] for r in rows] == pytest.approx(list(xs))
     assert [r["density"] for r in rows] == pytest.approx(list(dens))
     assert rows[0]["scaled"] == pytest.approx(dens[0] * n * (vals.max() - vals.min()) / 20)
+
+
+def test_exact_selection_through_narrowing_passes(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for g, n in (("many_zeros", 300), ("spread", 257), ("tiny", 3)):
+        vals = rng.exponential(1.0, size=n)
+        if g == "many_zeros":
+            vals[: n // 2] = 0.0
+        vals[::7] = np.round(vals[::7], 1)
+        rows += [(g, i, float(v)) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "g string, id long, v double")
+    sizes = {g: sum(1 for r in rows if r[0] == g) for g in ("many_zeros", "spread", "tiny")}
+    targets = spark.createDataFrame([(g, r) for g, n in sizes.items() for r in range(n)], "g string, _rank long")
+    got = summaries.exact_order_statistics(df, ["g"], "v", targets, buckets=3, max_sorted=5, max_passes=60).collect()
+    expected = {g: sorted(v for gg, _, v in rows if gg == g) for g in sizes}
+    assert len(got) == sum(sizes.values())
+    for r in got:
+        assert r["_v"] == expected[r["g"]][r["_rank"]]
