@@ -78,3 +78,24 @@ def test_folder_term_stats(spark, scratch):
     got = {r["term"]: (r["total_tf"], r["document_count"]) for r in folder_term_stats(spark, folder).collect()}
     assert got["profit"] == (2, 2)
     assert got["yearend"] == (1, 1)
+
+
+def test_topic_words_from_a_folder(spark, scratch):
+    from corpuslab.plans.folder import topic_words_of_folder
+
+    folder = os.path.join(scratch, "reports")
+    os.makedirs(folder)
+    first = ["bank", "loan", "credit", "deposit", "interest"]
+    second = ["coal", "mine", "steel", "ore", "furnace"]
+    # Made-up reports over two disjoint word sets, one file per document.
+    for doc in range(40):
+        words = first if doc % 2 == 0 else second
+        with open(os.path.join(folder, f"report {doc:02d}.txt"), "w") as f:
+            for j, w in enumerate(words):
+                f.write(" ".join([w.capitalize()] * (2 + (doc + j) % 3)) + ".\n")
+    rows = topic_words_of_folder(spark, folder, k=2, max_iter=20, n_terms=5, stop_words=None).collect()
+    assert sorted({r["topic"] for r in rows}) == [0, 1]
+    assert {r["term"] for r in rows} <= set(first + second)
+    for t in (0, 1):
+        weights = [r["weight"] for r in sorted(rows, key=lambda r: r["rank"]) if r["topic"] == t]
+        assert len(weights) == 5 and weights == sorted(weights, reverse=True)
