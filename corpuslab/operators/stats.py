@@ -41,6 +41,9 @@ def document_frequency(doc_terms: DataFrame) -> DataFrame:
 def plain_idf(doc_freq: DataFrame, total_docs: int | F.Column) -> DataFrame:
     """``term, document_count, idf`` with ``idf = ln(N / df)``; rows with ``df = 0`` are dropped.
 
+    ``total_docs`` is a number or a scalar column (for example a scalar
+    subquery counting the corpus inside the same plan).
+
     The IDF is negative when ``df > N`` and NaN when ``df < 0``, as the formula
     gives; no smoothing is applied.
     """

@@ -53,12 +53,12 @@ def approx_report_document_frequency(spark: SparkSession, tables_dir: str, share
     lines need no de-duplication; pairs are combined per task before the shuffle.
     """
     lines = read_report_lines(spark, tables_dir)
-    n_docs = lines.select(file_basename("file_path")).distinct().count()
+    n_docs = lines.select(F.count_distinct(file_basename("file_path"))).scalar()
     pairs = lines.select(
         file_basename("file_path").alias("file_name"), F.explode(F.array_distinct(letter_tokens("line"))).alias("term")
     ).distinct()
     df = stats.document_frequency(pairs)
-    return df.where(F.col("document_count") >= F.lit(share * n_docs)).select(
+    return df.where(F.col("document_count") >= F.lit(share) * n_docs).select(
         "term", F.col("document_count").cast("long")
     )
 

@@ -165,7 +165,8 @@ def doc_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_plain_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``term, document_count, idf``: ``ln(N / df)`` of word tokens, N = report files."""
     lines = read_report_lines(spark, tables_dir)
-    n_files = lines.select("file_path").distinct().count()
+    # N as a scalar subquery: counted inside the same plan, no separate action.
+    n_files = lines.select(F.count_distinct("file_path")).scalar()
     return stats.plain_idf(word_document_frequency(lines), n_files)
 
 
