@@ -8,6 +8,7 @@ from corpuslab.operators import stats
 from corpuslab.sources import delimited
 
 
+# All delimited lines below are made up for the test, malformed ones on purpose.
 def _lines(spark, values):
     return spark.createDataFrame([(v,) for v in values], "line string")
 

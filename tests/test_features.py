@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from corpuslab.functions.text import letter_tokens
 from corpuslab.operators import features, stats
 
+# A tiny corpus made up for the test.
 DOCS = [
     (0, "bank bank loan loan loan the the"),
     (1, "bank coal coal the the"),

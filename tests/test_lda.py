@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from corpuslab.operators import features, topics
 
+# Two made-up word sets; planted documents use one set each.
 SET_A = ["bank", "loan", "credit", "deposit", "interest"]
 SET_B = ["coal", "mine", "steel", "ore", "furnace"]
 

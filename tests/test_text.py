@@ -5,6 +5,7 @@ from pyspark.ml.feature import StopWordsRemover
 from corpuslab.functions.stopwords import ENGLISH_STOP_WORDS
 from corpuslab.functions.text import file_basename, letter_tokens, token_lengths, word_tokens
 
+# Sentences made up for the test, with the expected letter and word tokens.
 CASES = [
     ("The Group's year-end profit: HK$1,200m in 2023.", ["the", "groups", "yearend", "profit", "hkm"],
      ["the", "group", "s", "year", "end", "profit", "hk", "1", "200m", "in", "2023"]),
