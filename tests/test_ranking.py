@@ -51,3 +51,39 @@ def test_document_assembly_is_layout_independent(spark):
     assert results[0] == results[1]
     assert results[0]["a.txt"] == ["alpha", "beta", "gamma", "delta", "late", "line", "zeta"]
     assert results[0]["b.txt"] == []
+
+
+def test_whole_texts_join_chunks_in_line_order(spark):
+    from corpuslab.operators.documents import whole_texts
+
+    # Lines made up for the test: out of order, repeated, a null and a trailing CR.
+    rows = [("/a/x.txt", i, f"line {i}") for i in range(10)]
+    rows += [("/a/x.txt", 3, "line 3"), ("/a/x.txt", 12, None), ("/b/x.txt", 0, "other\r")]
+    df = spark.createDataFrame(rows[::-1], "file_path string, line_no long, line string").repartition(3)
+    got = {r["file_path"]: (r["text"], r["n_lines"]) for r in whole_texts(df, chunk_lines=3).collect()}
+    assert got["/a/x.txt"] == ("\n".join([f"line {i}" for i in range(10)] + [""]), 11)
+    assert got["/b/x.txt"] == ("other\r", 1)
+
+
+def test_base_names_shared_by_paths(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from corpuslab.plans.corpus import report_basenames
+
+    # A made-up landing table where two folders hold a file of the same name.
+    table = pa.table(
+        {
+            "file_path": ["/r/2020/notice.txt", "/r/2021/notice.txt", "/r/2021/notice.txt", "/r/a b.TXT", "plain.txt"],
+            "line_no": pa.array([0, 0, 1, 0, 0], pa.int64()),
+            "line": ["a", "b", "c", "d", None],
+        }
+    )
+    pq.write_table(table, f"{scratch}/report_lines.parquet")
+    got = {r["file_path"]: (r["file_name"], r["paths_sharing_name"]) for r in report_basenames(spark, scratch).collect()}
+    assert got == {
+        "/r/2020/notice.txt": ("notice.txt", 2),
+        "/r/2021/notice.txt": ("notice.txt", 2),
+        "/r/a b.TXT": ("a b.TXT", 1),
+        "plain.txt": ("plain.txt", 1),
+    }
