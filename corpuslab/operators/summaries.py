@@ -30,26 +30,30 @@ SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
 def histogram(values: DataFrame, value_col: str, bins: int = 20) -> DataFrame:
-    """``bin, lo, hi, n``: equal-width histogram of one numeric column."""
+    """``bin, lo, hi, n``: equal-width histogram of one numeric column.
+
+    The range comes from one scalar subquery inside the same plan, so defining
+    the histogram runs nothing; values are counted per bin with partial
+    aggregation and joined to the ``bins`` bin numbers.
+    """
     spark = values.sparkSession
     v = F.col(value_col).cast("double")
-    stats = values.where(F.col(value_col).isNotNull()).agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    present = values.where(F.col(value_col).isNotNull())
+    bounds = present.agg(F.struct(F.min(v).alias("mn"), F.max(v).alias("mx")).alias("b")).scalar()
+    mn, mx = bounds["mn"], bounds["mx"]
+    lo0 = F.when(mn == mx, mn - F.lit(0.5)).otherwise(mn)
+    hi0 = F.when(mn == mx, mx + F.lit(0.5)).otherwise(mx)
+    width = (hi0 - lo0) / F.lit(float(bins))
+    binned = present.select(F.least(F.floor((v - lo0) / width), F.lit(bins - 1)).cast("int").alias("bin"))
+    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     bin_ids = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    if stats is None or stats["lo"] is None:
-        return bin_ids.select("bin", F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"), F.lit(0).cast("long").alias("n"))
-    lo0, hi0 = float(stats["lo"]), float(stats["hi"])
-    if lo0 == hi0:
-        lo0, hi0 = lo0 - 0.5, hi0 + 0.5
-    width = (hi0 - lo0) / bins
-    bucket = F.least(F.floor((v - F.lit(lo0)) / F.lit(width)), F.lit(bins - 1)).cast("int")
-    counts = values.where(F.col(value_col).isNotNull()).groupBy(bucket.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    edge = F.lit(lo0) + F.col("bin").cast("double") * F.lit(width)
+    edge = lo0 + F.col("bin").cast("double") * width
     return (
         bin_ids.join(F.broadcast(counts), "bin", "left")
         .select(
             "bin",
             edge.alias("lo"),
-            (edge + F.lit(width)).alias("hi"),
+            (edge + width).alias("hi"),
             F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         )
         .orderBy("bin")
