@@ -1,8 +1,10 @@
 """Distribution summaries computed on the cluster: histograms, densities, box plots.
 
 These are the numbers behind the corpus charts. Each returns a small table;
-the work is spread over the data and only per-group scalars (minimum, maximum,
-count, standard deviation) are broadcast.
+the work is spread over the data. What is broadcast or sent to the driver is
+bounded by groups and parameters, never by rows: per-group scalars (minimum,
+maximum, count, standard deviation, quartiles) and, for exact quartiles,
+per-rank bucket counts.
 
 Formulas:
 
@@ -25,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
