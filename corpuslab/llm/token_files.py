@@ -123,7 +123,7 @@ def documents_in(spark: SparkSession, path: str) -> DataFrame:
                 columns = [pa.array(keys, pa.int64()), pa.array(start), pa.array(np.diff(bounds)), pa.array(sums, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return segments.join(begins, "part").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return segments.join(F.broadcast(begins), "part").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def default_tokenizer() -> str:

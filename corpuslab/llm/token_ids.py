@@ -1,7 +1,7 @@
 """Token ids of texts with a tokenizers-library file, fast enough for whole corpora.
 
 A byte-level BPE tokenizer never lets a token span the end of a word and the white
-space or mark after it. Text is cut there, and each distinct piece goes through the
+space after it. Text is cut there, and each distinct piece goes through the
 tokenizer once per Python worker; the joined ids are those of the whole text.
 """
 
@@ -10,34 +10,64 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: White space as tokenizers know it; Python's also has the separators 1C to 1F.
-_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-#: A plain word before a full stop, comma or space; else white space and all up to the next.
-PIECE = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,\s])|{_SPACE}*{_OTHER}+|{_SPACE}+")
+#: White space as tokenizers know it, with all up to the next; Python's also has the separators 1C to 1F.
+PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: A word of plain letters before a mark, which no token spans either.
+MARKED = re.compile(r"(\n?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,])")
 MAX_PIECES = 1_000_000
 GROUP_CHARS = 1 << 19
 
 
+def _cut(text: str) -> list[str]:
+    """Pieces of a text; but for the first, a piece that doesn't begin with white space stands for one after a space."""
+    words = text.split()
+    if words and text.count(" ") + text.count("\n") == len(words) - 1 == len(text) - len("".join(words)):
+        # Between words are single spaces and line ends only.
+        return text.replace("\n", " \n").split(" ")
+    pieces = PIECE.findall(text)
+    return pieces[:1] + [x[1:] if x[0] == " " and x[1:2] not in ("", " ") and not x[1].isspace() else x for x in pieces[1:]]
+
+
 class PieceEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokenizer_json: str) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._known: dict[str, bytes] = {}
+        self._marks = dict(zip(".,", self._ids([".", ","])))
+
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+        return (np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def _learn(self, pieces: set[str]) -> None:
+        marked = {p: m for p in pieces if (m := MARKED.fullmatch(p))}
+        new = list(({m[1] for m in marked.values()} | pieces - marked.keys()) - self._known.keys())
+        self._known |= zip(new, self._ids([x if x[0].isspace() else f" {x}" for x in new]))
+        for piece, m in marked.items():
+            self._known[piece] = self._known[m[1]] + self._marks[m[2]]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [PIECE.findall(x) for x in texts]
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
         if len(self._known) > MAX_PIECES:  # bounds memory; what is common comes back at once
             self._known.clear()
-        if new := list(set(chain.from_iterable(pieces)) - self._known.keys()):
-            for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self._known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self._known.__getitem__, x)) for x in pieces]
+        pieces = [_cut(x) for x in texts]
+        firsts = self._ids([x[0] if x else "" for x in pieces])
+        found, new = [list(map(self._known.get, x[1:])) for x in pieces], set()
+        for ids, own in zip(found, pieces):
+            at = -1
+            for _ in range(ids.count(None)):
+                at = ids.index(None, at + 1)
+                new.add(own[at + 1])
+        self._learn(new)
+        for first, ids, own in zip(firsts, found, pieces):
+            at = -1
+            for _ in range(ids.count(None)):
+                at = ids.index(None, at + 1)
+                ids[at] = self._known[own[at + 1]]
+            yield first + b"".join(ids)
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         group, size = [], 0
