@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain, islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -104,10 +105,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
 
     def compute(batch: pa.RecordBatch, encode: PieceEncoder) -> list[pa.Array]:
-        trees = []
-        for text in batch.column("text"):
-            parts = leaves(text.as_py())
-            trees.append(CountTree.of([len(x) for x in parts], [len(x) // 4 for x in encode.encode(parts)]))
+        parts = [leaves(x.as_py()) for x in batch.column("text")]
+        counts = (len(x) // 4 for x in encode.encode(chain.from_iterable(parts)))
+        trees = [CountTree.of([len(x) for x in own], list(islice(counts, len(own)))) for own in parts]
         return [pa.array([t.tokens[1] for t in trees], pa.int64()), pa.array([vars(t) for t in trees], TREE)]
 
     return _mapped(docs.withColumn("text", whole_text(F.col("text"))), {"n_tokens": "long", "token_tree": TREE_SQL}, compute, tokenizer_file)

@@ -7,6 +7,7 @@ tokenizer once per Python worker; the joined ids are those of the whole text.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -36,6 +37,8 @@ class PieceEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokenizer_json: str) -> None:
+        # A Spark task has one core; the tokenizer's own threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._known: dict[str, bytes] = {}
         self._marks = dict(zip(".,", self._ids([".", ","])))
@@ -61,7 +64,8 @@ class PieceEncoder:
             for _ in range(ids.count(None)):
                 at = ids.index(None, at + 1)
                 new.add(own[at + 1])
-        self._learn(new)
+        if new:
+            self._learn(new)
         for first, ids, own in zip(firsts, found, pieces):
             at = -1
             for _ in range(ids.count(None)):
