@@ -48,7 +48,8 @@ class PieceEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         marked = {p: m for p in pieces if (m := MARKED.fullmatch(p))}
-        new = list(({m[1] for m in marked.values()} | pieces - marked.keys()) - self._known.keys())
+        wanted = {m[1] for m in marked.values()} | {p for p in pieces if p not in marked}
+        new = [p for p in wanted if p not in self._known]
         self._known |= zip(new, self._ids([x if x[0].isspace() else f" {x}" for x in new]))
         for piece, m in marked.items():
             self._known[piece] = self._known[m[1]] + self._marks[m[2]]
