@@ -25,6 +25,8 @@ GROUP_CHARS = 1 << 19
 
 def _cut(text: str) -> list[str]:
     """Pieces of a text; but for the first, a piece that doesn't begin with white space stands for one after a space."""
+    if text[:1] == " " and text[1:2].strip():
+        return ["", *_cut(text[1:])]
     words = text.split()
     if words and text.count(" ") + text.count("\n") == len(words) - 1 == len(text) - len("".join(words)):
         # Between words are single spaces and line ends only.
@@ -58,7 +60,8 @@ class PieceEncoder:
         if len(self._known) > MAX_PIECES:  # bounds memory; what is common comes back at once
             self._known.clear()
         pieces = [_cut(x) for x in texts]
-        firsts = self._ids([x[0] if x else "" for x in pieces])
+        starts = list({x[0] for x in pieces if x and x[0]})
+        firsts = dict(zip(starts, self._ids(starts))) if starts else {}
         found, new = [list(map(self._known.get, x[1:])) for x in pieces], set()
         for ids, own in zip(found, pieces):
             at = -1
@@ -67,12 +70,12 @@ class PieceEncoder:
                 new.add(own[at + 1])
         if new:
             self._learn(new)
-        for first, ids, own in zip(firsts, found, pieces):
+        for ids, own in zip(found, pieces):
             at = -1
             for _ in range(ids.count(None)):
                 at = ids.index(None, at + 1)
                 ids[at] = self._known[own[at + 1]]
-            yield first + b"".join(ids)
+            yield (firsts[own[0]] if own and own[0] else b"") + b"".join(ids)
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         group, size = [], 0
