@@ -154,10 +154,8 @@ def histogram_density(values: DataFrame, value_col: str, grid: int = 200, bins:
 
 
 QUARTILES = (0.25, 0.5, 0.75)
-# Buckets per narrowing pass and the largest set of values sorted per target.
+# Buckets per narrowing pass.
 SELECT_BUCKETS = 1024
-SELECT_MAX_SORTED = 50000
-SELECT_MAX_PASSES = 12
 
 
 def _with_fields(schema: T.StructType, extra: list) -> T.StructType:
@@ -171,8 +169,6 @@ def exact_order_statistics(
     value_col: str,
     targets: DataFrame,
     buckets: int = SELECT_BUCKETS,
-    max_sorted: int = SELECT_MAX_SORTED,
-    max_passes: int = SELECT_MAX_PASSES,
 ) -> DataFrame:
     """``<groups>, _rank, _v``: the value at each 0-based rank of ``targets`` (``<groups>, _rank``).
 
@@ -180,8 +176,8 @@ def exact_order_statistics(
     current value range into ``buckets`` equal-width buckets and counts values
     per bucket, with partial aggregation in every task; the target's rank
     then falls into one bucket, which becomes the next range. A target is done
-    when its range holds a single value, or few enough values (``max_sorted``)
-    to sort them in one task. Only the per-target state (at most ``buckets``
+    when its range holds a single value; every pass leaves out the range's lowest
+    or highest value, and mostly all but a thousandth of it. Only the per-target state (at most ``buckets``
     rows per target) reaches the driver between passes.
     """
     spark = values.sparkSession
@@ -197,16 +193,12 @@ def exact_order_statistics(
     keys = [*group_cols, "_rank"]
     schema = state.schema
 
-    def open_targets(rs):
-        return [r for r in rs if r["_lo"] != r["_hi"] and r["_in"] > max_sorted]
-
-    for _ in range(max_passes):
-        todo = open_targets(rows)
-        if not todo:
-            break
+    while todo := [r for r in rows if r["_lo"] != r["_hi"]]:
         bounds = spark.createDataFrame(todo, schema)
         width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
-        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
+        # A width that rounds to zero still parts the lowest value from the others.
+        place = F.when(width > 0, F.floor((F.col("_v") - F.col("_lo")) / width)).when(F.col("_v") > F.col("_lo"), 1).otherwise(0)
+        bucket = F.least(place, F.lit(buckets - 1)).cast("int")
         counted = (
             base.join(F.broadcast(bounds), group_cols)
             .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
@@ -228,23 +220,10 @@ def exact_order_statistics(
                 below += c["_c"]
         rows = [narrowed.get(tuple(r[k] for k in keys), r) for r in rows]
 
-    done = [r for r in rows if r["_lo"] == r["_hi"]]
-    rest = [r for r in rows if r["_lo"] != r["_hi"]]
-    result = spark.createDataFrame(
-        [(*[r[g] for g in group_cols], r["_rank"], float(r["_lo"])) for r in done],
+    return spark.createDataFrame(
+        [(*[r[g] for g in group_cols], r["_rank"], float(r["_lo"])) for r in rows],
         _with_fields(values.select(*group_cols).schema, [("_rank", T.LongType()), ("_v", T.DoubleType())]),
     )
-    if rest:
-        bounds = spark.createDataFrame(rest, schema)
-        picked = (
-            base.join(F.broadcast(bounds), group_cols)
-            .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-            .groupBy(*keys, "_below")
-            .agg(F.sort_array(F.collect_list("_v")).alias("_sorted"))
-            .select(*keys, F.element_at("_sorted", (F.col("_rank") - F.col("_below") + 1).cast("int")).alias("_v"))
-        )
-        result = result.unionByName(picked)
-    return result
 
 
 def box_stats(values: DataFrame, group_cols: list[str], value_col: str, id_col: str) -> DataFrame:

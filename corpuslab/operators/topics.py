@@ -14,20 +14,19 @@ Results are returned as long tables:
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import LDA, DistributedLDAModel, LDAModel, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.util import DefaultParamsReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Documents per partition of the LDA input; a few large partitions keep each
-# iteration's task overhead low while still spreading a big corpus.
-DOCS_PER_PARTITION = 50000
+# Partitions of the LDA input. Set it to the cores that a fit may use; it is part of
+# what a seed reproduces, so it never follows from the data.
+LDA_PARTITIONS = 4
 DEFAULT_SEED = 1234
 
 
-def lda_input(vectors: DataFrame, n_docs: int, id_col: str = "id", docs_per_partition: int = DOCS_PER_PARTITION) -> DataFrame:
+def lda_input(vectors: DataFrame, partitions: int = LDA_PARTITIONS, id_col: str = "id") -> DataFrame:
     """``vectors`` hash-partitioned by id, sorted and checkpointed.
 
     The layout is fixed, so a seed reproduces a fit. The checkpoint cuts the
@@ -40,8 +39,7 @@ def lda_input(vectors: DataFrame, n_docs: int, id_col: str = "id", docs_per_part
     from corpuslab.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(vectors.sparkSession)
-    parts = max(1, math.ceil(n_docs / docs_per_partition))
-    return vectors.repartition(parts, id_col).sortWithinPartitions(id_col).checkpoint(eager=True)
+    return vectors.repartition(partitions, id_col).sortWithinPartitions(id_col).checkpoint(eager=True)
 
 
 def fit_online_lda(
@@ -151,7 +149,5 @@ def save_model(model: LDAModel, path: str) -> None:
 
 def load_model(path: str) -> LDAModel:
     """Reload a saved LDA model of either kind."""
-    try:
-        return LocalLDAModel.load(path)
-    except Exception:
-        return DistributedLDAModel.load(path)
+    kind = DefaultParamsReader.loadMetadata(path, SparkSession.active())["class"]
+    return (DistributedLDAModel if kind.endswith(".DistributedLDAModel") else LocalLDAModel).load(path)

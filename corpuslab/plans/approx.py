@@ -37,13 +37,11 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     Neither number depends on repeated lines, so the lines are not de-duplicated.
     """
     lines = read_report_lines(spark, tables_dir)
-    terms = lines.select(
-        file_basename("file_path").alias("file_name"), F.explode_outer(letter_tokens("line")).alias("term")
-    )
-    return terms.agg(
-        F.approx_count_distinct("term", rsd).cast("long").alias("n_terms"),
-        F.count_distinct("file_name").cast("long").alias("n_documents"),
-    )
+    # Counted apart: beside an exact distinct count, Spark would keep a sketch per document.
+    n_documents = lines.select(F.count_distinct(file_basename("file_path")).cast("long")).scalar()
+    terms = lines.select(F.explode(letter_tokens("line")).alias("term"))
+    sketch = terms.agg(F.approx_count_distinct("term", rsd).cast("long").alias("n_terms"))
+    return sketch.select("n_terms", n_documents.alias("n_documents"))
 
 
 def approx_report_document_frequency(spark: SparkSession, tables_dir: str, share: float = COMMON_SHARE) -> DataFrame:

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslab.functions.stopwords import ENGLISH_STOP_WORDS
+from corpuslab.functions.text import file_basename
 from corpuslab.operators import topics
+from corpuslab.operators.inference import mixture_inference
 from corpuslab.plans.vectors import build_features, count_vectors, vectorize_with_vocabulary
 from corpuslab.session import new_run_dir
 from corpuslab.sources.sinks import write_parquet
-from corpuslab.sources.tables import read_report_files, read_report_lines, read_table
+from corpuslab.sources.tables import read_report_lines, read_table, table_path
 
 ONLINE_K = 12
 ONLINE_MAX_ITER = 500
@@ -50,7 +52,7 @@ def online_lda_job_to(
     """
     feats = build_features(read_report_lines(spark, tables_dir))
     vectors = count_vectors(feats, value_col=value_col, out_col="features")
-    data = topics.lda_input(vectors, feats.n_docs)
+    data = topics.lda_input(vectors)
     model = topics.fit_online_lda(data, k=k, max_iter=max_iter, seed=seed)
     if show:
         _show_topics(topics.describe_topics(model, TOP_TERMS), feats.vocab, TOP_TERMS)
@@ -87,7 +89,7 @@ def topic_words(
 ) -> DataFrame:
     """``topic, rank, term, weight``: the words of each topic, from raw report lines in one job."""
     feats = build_features(lines, stop_words=stop_words)
-    data = topics.lda_input(count_vectors(feats), feats.n_docs)
+    data = topics.lda_input(count_vectors(feats))
     model = topics.fit_online_lda(data, k=k, max_iter=max_iter, seed=seed)
     described = topics.describe_topics(model, n_terms).cache()
     described.count()
@@ -104,7 +106,7 @@ def report_topic_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lda_em_reports_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Fit 10-topic EM LDA on the count vectors, save it, decode its ten top words per topic."""
     feats = build_features(read_report_lines(spark, tables_dir))
-    data = topics.lda_input(count_vectors(feats), feats.n_docs)
+    data = topics.lda_input(count_vectors(feats))
     model = topics.fit_em_lda(data, k=EM_K, max_iter=EM_MAX_ITER, seed=topics.DEFAULT_SEED)
     topics.save_model(model, f"{out_dir}/model")
     described = topics.describe_topics(topics.load_model(f"{out_dir}/model"), EM_TOP_TERMS).cache()
@@ -130,7 +132,7 @@ def lda_topic_count_sweep(spark: SparkSession, tables_dir: str, ks=SWEEP_KS, par
     from concurrent.futures import ThreadPoolExecutor
 
     feats = build_features(read_report_lines(spark, tables_dir))
-    data = topics.lda_input(count_vectors(feats), feats.n_docs)
+    data = topics.lda_input(count_vectors(feats))
 
     def fit_and_describe(k: int):
         model = topics.fit_online_lda(data, k=k, max_iter=ONLINE_MAX_ITER, seed=topics.DEFAULT_SEED)
@@ -153,7 +155,6 @@ def infer_topics(model_path: str, lines: DataFrame, vocab: DataFrame, n_terms: i
     ``vocab`` must be the vocabulary the model was fitted on; terms outside it
     are ignored and documents without kept counts get all-zero mixtures.
     """
-    from corpuslab.functions.text import file_basename
     from corpuslab.operators import features
     from corpuslab.operators.documents import assign_dense_ids
 
@@ -166,41 +167,19 @@ def infer_topics(model_path: str, lines: DataFrame, vocab: DataFrame, n_terms: i
     return mixtures.join(ids, "id").select("file_name", "topic", "weight")
 
 
-def infer_topics_new_reports(spark: SparkSession, tables_dir: str, new_share: float = 0.2) -> DataFrame:
-    """Mixtures of newly landed reports from a model stored before they landed.
+def infer_topics_new_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_name, topic, weight``: mixtures of all reports from the stored model, without a fit.
 
-    Reports whose latest delivery landed in the last ``new_share`` of the log's
-    time range are the new ones. A 12-topic online model is fitted on the older
-    reports against the saved vocabulary and stored; the new reports are then
-    vectorised with the same vocabulary and run through the reloaded model.
-    Returns ``file_path, file_name, topic, weight``.
+    Reports without a kept count of any vocabulary term get weight 0 on every topic.
     """
-    from corpuslab.functions.text import file_basename
-    from corpuslab.operators import features
-    from corpuslab.operators.documents import assign_dense_ids_counted
-    from corpuslab.plans.corpus import latest_deliveries
-
-    vocab = read_table(spark, tables_dir, "vocab_model")
-    n_terms = vocab.count()
-    latest = latest_deliveries(read_report_files(spark, tables_dir))
-    bounds = latest.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    cutoff = lo + (hi - lo) * (1.0 - new_share)
     lines = read_report_lines(spark, tables_dir)
-    dated = lines.join(latest.select("file_path", "landed_at"), "file_path", "left")
-    old = dated.where(F.col("landed_at").isNull() | (F.col("landed_at") < F.lit(cutoff))).select("file_path", "line_no", "line")
-    new = dated.where(F.col("landed_at") >= F.lit(cutoff)).select("file_path", "line_no", "line")
-
-    out_dir = new_run_dir(spark, "topic_inference")
-    cells = vectorize_with_vocabulary(old, vocab)
-    ids, n_docs = assign_dense_ids_counted(old.select(file_basename("file_path").alias("file_name")), "file_name", "id")
-    if n_docs == 0:
-        raise ValueError("no report landed before the cutoff, so there is nothing to fit the stored model on")
-    vectors = features.to_sparse_vectors(cells.join(ids, "file_name"), ids, n_terms)
-    data = topics.lda_input(vectors, n_docs)
-    model = topics.fit_online_lda(data, k=ONLINE_K, max_iter=ONLINE_MAX_ITER, seed=topics.DEFAULT_SEED)
-    topics.save_model(model, f"{out_dir}/model")
-    data.unpersist()
-    mixtures = infer_topics(f"{out_dir}/model", new, vocab, n_terms)
-    paths = new.select("file_path", file_basename("file_path").alias("file_name")).distinct()
-    return paths.join(mixtures, "file_name").select("file_path", "file_name", "topic", "weight")
+    vocab = read_table(spark, tables_dir, "vocab_model")
+    # One row per topic, one weight per vocabulary term: fixed with the model.
+    model = spark.read.parquet(table_path(tables_dir, "saved_topic_model")).orderBy("topic").collect()
+    infer = mixture_inference([r["doc_concentration"] for r in model], [r["term_weights"] for r in model])
+    bags = vectorize_with_vocabulary(lines, vocab).groupBy("file_name").agg(
+        F.collect_list("term_index").alias("terms"), F.collect_list(F.col("tf").cast("double")).alias("counts")
+    )
+    names = lines.select(file_basename("file_path").alias("file_name")).distinct()
+    mixtures = names.join(bags, "file_name", "left").select("file_name", infer("terms", "counts").alias("w"))
+    return mixtures.select("file_name", F.posexplode("w").alias("topic", "weight"))

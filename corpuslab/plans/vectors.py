@@ -22,6 +22,9 @@ from corpuslab.session import new_run_dir
 from corpuslab.sources.sinks import load_vocabulary_model, save_vocabulary_model, vocabulary_frame, write_parquet
 from corpuslab.sources.tables import read_report_lines, read_table
 
+#: How the vocabulary is chosen, as stored with its model.
+FIT_PARAMS = {"vocabSize": features.VOCAB_SIZE, "minDF": float(features.MIN_DF), "maxDF": float(features.MAX_DF)}
+
 
 @dataclass
 class ReportFeatures:
@@ -88,7 +91,7 @@ def vectorize_reports_to(spark: SparkSession, tables_dir: str, out_dir: str, sho
 
     lines = read_report_lines(spark, tables_dir)
     feats = build_features(lines)
-    save_vocabulary_model(feats.terms, f"{out_dir}/vocabulary_model", min_tf=float(feats.min_tf))
+    save_vocabulary_model(feats.terms, f"{out_dir}/vocabulary_model", min_tf=float(feats.min_tf), **FIT_PARAMS)
     stored = write_parquet(vector_rows(feats), f"{out_dir}/vector_rows")
     feats.counts.unpersist()
     vecs = features.to_sparse_vector_columns(stored, feats.doc_ids, len(feats.terms), {"features": "tf", "tfidf": "tfidf"})
@@ -113,7 +116,7 @@ def vectorize_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_report_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``term_index, term, total_tf, document_count``: the fitted vocabulary, also saved as a model."""
     feats = build_features(read_report_lines(spark, tables_dir))
-    save_vocabulary_model(feats.terms, new_run_dir(spark, "vocabulary_model"), min_tf=float(feats.min_tf))
+    save_vocabulary_model(feats.terms, new_run_dir(spark, "vocabulary_model"), min_tf=float(feats.min_tf), **FIT_PARAMS)
     return feats.vocab
 
 

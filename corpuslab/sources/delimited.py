@@ -21,11 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def strip_trailing_tabs(line: Column) -> Column:
-    return F.regexp_replace(line, "\t+$", "")
+    return F.regexp_replace(line, r"\t+\z", "")
 
 
 def parse_int32(text: Column) -> Column:

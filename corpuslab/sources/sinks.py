@@ -22,11 +22,17 @@ def save_vocabulary_model(
     input_col: str = "all_words",
     output_col: str = "features",
     min_tf: float = 2.0,
+    **fit_params: float,
 ) -> CountVectorizerModel:
-    """Save a vocabulary (terms in index order) as a reloadable ``CountVectorizerModel``."""
+    """Save a vocabulary (terms in index order) as a reloadable ``CountVectorizerModel``.
+
+    ``fit_params`` (``vocabSize``, ``minDF``, ``maxDF``) are stored with it, so that a
+    reloaded model tells how its vocabulary was chosen.
+    """
     if not terms:
         raise ValueError("the vocabulary is empty; no term passed the document-frequency band")
     model = CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col, minTF=min_tf)
+    model._set(**fit_params)
     model.write().overwrite().save(path)
     return model
 

@@ -88,15 +88,3 @@ def read_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "report_files")
 
-
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None):
-    """Read one landing table as a stream of newly arriving Parquet files.
-
-    The file source watches ``tables_dir`` and picks the table's files by name,
-    so new deliveries written next to it (``<name>.parquet`` files or folders)
-    are processed as they land.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)

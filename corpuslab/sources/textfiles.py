@@ -19,7 +19,8 @@ from corpuslab.functions.text import file_basename
 
 
 def _decoded_path() -> F.Column:
-    return F.url_decode(F.col("_metadata.file_path"))
+    # A plus sign arrives as it is, but decoding takes it for a space.
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -26,7 +26,7 @@ def _planted(spark):
 @pytest.mark.parametrize("optimizer", ["online", "em"])
 def test_planted_topics_are_recovered(spark, optimizer):
     vectors, vocab = _planted(spark)
-    data = topics.lda_input(vectors, 61)
+    data = topics.lda_input(vectors)
     if optimizer == "online":
         model = topics.fit_online_lda(data, k=2, max_iter=30, seed=1234, subsampling_rate=1.0)
     else:
@@ -46,7 +46,7 @@ def test_planted_topics_are_recovered(spark, optimizer):
 
 def test_mixtures_sum_to_one_and_empty_vectors_get_zeros(spark, scratch):
     vectors, _ = _planted(spark)
-    data = topics.lda_input(vectors, 61)
+    data = topics.lda_input(vectors)
     model = topics.fit_online_lda(data, k=3, max_iter=10, seed=1234)
     mix = topics.topic_mixtures(model, data).groupBy("id").agg(F.sum("weight").alias("s"), F.min("weight").alias("m"), F.count("*").alias("k"))
     rows = {r["id"]: r for r in mix.collect()}
@@ -64,9 +64,9 @@ def test_mixtures_sum_to_one_and_empty_vectors_get_zeros(spark, scratch):
 
 def test_same_layout_and_seed_repeat_the_fit(spark):
     vectors, _ = _planted(spark)
-    first = topics.lda_input(vectors, 61)
+    first = topics.lda_input(vectors)
     a = topics.fit_online_lda(first, k=2, max_iter=10, seed=99)
-    second = topics.lda_input(vectors.orderBy(F.desc("id")), 61)
+    second = topics.lda_input(vectors.orderBy(F.desc("id")))
     b = topics.fit_online_lda(second, k=2, max_iter=10, seed=99)
     ta = [tuple(r) for r in topics.describe_topics(a, 10).orderBy("topic", "rank").collect()]
     tb = [tuple(r) for r in topics.describe_topics(b, 10).orderBy("topic", "rank").collect()]
@@ -91,7 +91,7 @@ def test_inference_from_a_stored_model_matches_direct_inference(spark, scratch):
     from corpuslab.plans.topics import infer_topics
 
     vectors, vocab = _planted(spark)
-    data = topics.lda_input(vectors, 61)
+    data = topics.lda_input(vectors)
     model = topics.fit_online_lda(data, k=2, max_iter=20, seed=1234, subsampling_rate=1.0)
     topics.save_model(model, f"{scratch}/model")
     # Report lines made up for the test: each planted document as one text line,

@@ -98,7 +98,7 @@ def test_exact_selection_through_narrowing_passes(spark):
     df = spark.createDataFrame(rows, "g string, id long, v double")
     sizes = {g: sum(1 for r in rows if r[0] == g) for g in ("many_zeros", "spread", "tiny")}
     targets = spark.createDataFrame([(g, r) for g, n in sizes.items() for r in range(n)], "g string, _rank long")
-    got = summaries.exact_order_statistics(df, ["g"], "v", targets, buckets=3, max_sorted=5, max_passes=60).collect()
+    got = summaries.exact_order_statistics(df, ["g"], "v", targets, buckets=3).collect()
     expected = {g: sorted(v for gg, _, v in rows if gg == g) for g in sizes}
     assert len(got) == sum(sizes.values())
     for r in got:
