@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: White space as tokenizers know it, with all up to the next; Python's also has the separators 1C to 1F.
@@ -46,7 +46,7 @@ class PieceEncoder:
         self._marks = dict(zip(".,", self._ids([".", ","])))
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        return (np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        return (struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
     def _learn(self, pieces: set[str]) -> None:
         marked = {p: m for p in pieces if (m := MARKED.fullmatch(p))}
