@@ -27,7 +27,7 @@ def _df_bound(bound: float, n_docs: int | None) -> float:
     if bound < 1:
         if n_docs is None:
             raise ValueError("a fractional document-frequency bound needs the number of documents")
-        return bound * n_docs
+        return round(bound * n_docs, 6)  # 0.07 * 100 must not exclude a count of 7
     return bound
 
 

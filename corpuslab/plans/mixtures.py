@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslab.functions.text import file_basename, letter_tokens
 from corpuslab.operators import summaries, topics
 from corpuslab.operators.sampling import sample_fraction
 from corpuslab.session import new_run_dir
 from corpuslab.sources.sinks import write_parquet
-from corpuslab.sources.tables import read_table
+from corpuslab.sources.tables import read_report_lines, read_table
 
 N_TOPICS = 12
 SAMPLE_SEED = 1234
@@ -213,3 +214,44 @@ def dominant_topic_share(spark: SparkSession, tables_dir: str, k: int = N_TOPICS
     # A window over the k per-topic rows (never over documents) gives the total.
     total = F.sum("n_docs").over(Window.partitionBy())
     return full.select("topic", "n_docs", F.try_divide(F.col("n_docs"), total).alias("share"))
+
+
+def coherence(model_terms: DataFrame, doc_terms: DataFrame) -> DataFrame:
+    """``model, topic, coherence, n_pairs, absent_terms``: how often a topic's terms occur in the same documents.
+
+    ``model_terms`` is ``model, topic, terms`` (heaviest first), ``doc_terms`` one row
+    per document and distinct term. For each pair of terms, the share of the heavier
+    term's documents that hold the lighter one too, smoothed by 1, adds its logarithm.
+    A document gives at most one row per pair of a topic's terms, added up before the shuffle.
+    """
+    ranked = model_terms.select("model", "topic", F.posexplode("terms").alias("rank", "term"))
+    found = doc_terms.join(F.broadcast(ranked), "term")  # topics times listed terms
+    ranks = found.groupBy("file_name", "model", "topic").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+    pairs = F.flatten(F.transform("ranks", lambda light: F.transform(F.filter("ranks", lambda r: r <= light), lambda heavy: F.struct(heavy.alias("heavy"), light.alias("light")))))
+    together = ranks.select("model", "topic", F.explode(pairs).alias("p")).groupBy("model", "topic", "p.heavy", "p.light").agg(F.count("*").alias("n"))
+
+    # A term paired with itself gives its own number of documents.
+    topic = ["model", "topic"]
+    alone = together.where("heavy = light").select(*topic, "heavy", F.col("n").alias("n_heavy"))
+    light = ranked.select(*topic, F.col("rank").alias("light"))
+    wanted = alone.join(light, topic).where("heavy < light").join(together, [*topic, "heavy", "light"], "left")
+    scores = wanted.groupBy(*topic).agg(
+        F.sum(F.log((F.coalesce("n", F.lit(0)) + 1) / F.col("n_heavy"))).alias("coherence"), F.count("*").alias("n_pairs")
+    )
+    present = alone.groupBy(*topic).agg(F.count("*").alias("n_present"))
+    return model_terms.join(scores, topic, "left").join(present, topic, "left").select(
+        *topic,
+        F.coalesce("coherence", F.lit(0.0)).alias("coherence"),
+        F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"),
+        (F.size("terms") - F.coalesce("n_present", F.lit(0))).cast("int").alias("absent_terms"),
+    )
+
+
+def topic_coherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``model, topic, coherence, n_pairs, absent_terms`` of every saved topic in the reports."""
+    saved = _model_terms(spark, tables_dir)
+    decoded = topics.decode_terms(model_terms_long(saved), read_table(spark, tables_dir, "vocab_model"))
+    terms = decoded.groupBy("model", "topic").agg(F.transform(F.sort_array(F.collect_list(F.struct("rank", "term"))), lambda r: r["term"]).alias("terms"))
+    listed = saved.select("model", "topic").join(terms, ["model", "topic"], "left").withColumn("terms", F.coalesce("terms", F.array().cast("array<string>")))
+    tokens = read_report_lines(spark, tables_dir).select(file_basename("file_path").alias("file_name"), F.explode(letter_tokens("line")).alias("term"))
+    return coherence(listed, tokens.distinct())

@@ -14,10 +14,11 @@ from corpuslab.functions.stopwords import ENGLISH_STOP_WORDS
 from corpuslab.functions.text import file_basename
 from corpuslab.operators import topics
 from corpuslab.operators.inference import mixture_inference
-from corpuslab.plans.vectors import build_features, count_vectors, vectorize_with_vocabulary
-from corpuslab.session import new_run_dir
-from corpuslab.sources.sinks import write_parquet
-from corpuslab.sources.tables import read_report_lines, read_table, table_path
+from corpuslab.operators.features import MAX_DF, MIN_DF
+from corpuslab.plans.vectors import FIT_PARAMS, build_features, count_vectors, vectorize_with_vocabulary
+from corpuslab.session import latest_output, new_run_dir
+from corpuslab.sources.sinks import save_vocabulary_model, write_parquet
+from corpuslab.sources.tables import read_report_files, read_report_lines, read_table, table_path
 
 ONLINE_K = 12
 ONLINE_MAX_ITER = 500
@@ -63,7 +64,6 @@ def online_lda_job_to(
     )
     topics.save_model(model, f"{out_dir}/model")
     data.unpersist()
-    feats.counts.unpersist()
     return stored.select("id", F.posexplode("topic_distribution").alias("topic", "weight")).select(
         "id", F.col("topic").cast("int").alias("topic"), "weight"
     )
@@ -86,21 +86,66 @@ def topic_words(
     seed: int = topics.DEFAULT_SEED,
     n_terms: int = TOP_TERMS,
     stop_words=ENGLISH_STOP_WORDS,
+    value_col: str = "tf",
+    min_df: float = MIN_DF,
+    max_df: float = MAX_DF,
 ) -> DataFrame:
-    """``topic, rank, term, weight``: the words of each topic, from raw report lines in one job."""
-    feats = build_features(lines, stop_words=stop_words)
-    data = topics.lda_input(count_vectors(feats))
+    """``topic, rank, term_index, term, weight``: the words of each topic, from raw report lines in one job.
+
+    Topics are fitted on counts (``tf``) or on ``tfidf`` weights. Document-count
+    bounds below 1 are fractions of the number of documents.
+    """
+    feats = build_features(lines, stop_words=stop_words, min_df=min_df, max_df=max_df)
+    data = topics.lda_input(count_vectors(feats, value_col=value_col))
     model = topics.fit_online_lda(data, k=k, max_iter=max_iter, seed=seed)
-    described = topics.describe_topics(model, n_terms).cache()
-    described.count()
+    described = topics.describe_topics(model, n_terms)
     data.unpersist()
-    feats.counts.unpersist()
-    return topics.decode_terms(described, feats.vocab).select("topic", "rank", "term", "weight")
+    return topics.decode_terms(described, feats.vocab).select("topic", "rank", "term_index", "term", "weight")
 
 
 def report_topic_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship: report folder to the 30 words of each of 12 topics, stop words removed."""
-    return topic_words(read_report_lines(spark, tables_dir))
+    return topic_words(read_report_lines(spark, tables_dir)).drop("term_index")
+
+
+def report_topic_words_small_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topic, rank, term, weight`` where terms of 1% to 50% of the documents count, so few documents suffice."""
+    return topic_words(read_report_lines(spark, tables_dir), min_df=0.01, max_df=0.5).drop("term_index")
+
+
+def lda_tfidf_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topic, rank, term_index, term, weight``: the 30 heaviest terms of each topic fitted on TF-IDF weights."""
+    return topic_words(read_report_lines(spark, tables_dir), stop_words=None, value_col="tfidf")
+
+
+def store_topic_models(spark: SparkSession, tables_dir: str, out_dir: str, max_iter: int = ONLINE_MAX_ITER) -> None:
+    """Fit topics on counts and on TF-IDF weights and store the vocabulary, topic terms and mixtures of both.
+
+    The tables have the form of ``topic_model_terms`` and ``topic_mixtures``, with
+    the model's name in each row.
+    """
+    feats = build_features(read_report_lines(spark, tables_dir))
+    save_vocabulary_model(feats.terms, f"{out_dir}/vocabulary_model", min_tf=float(feats.min_tf), **FIT_PARAMS)
+    terms, mixtures = [], []
+    for name, value_col in (("counts", "tf"), ("tfidf", "tfidf")):
+        data = topics.lda_input(count_vectors(feats, value_col=value_col))
+        model, label = topics.fit_online_lda(data, k=ONLINE_K, max_iter=max_iter), F.lit(name).alias("model")
+        described = model.describeTopics(TOP_TERMS)
+        terms.append(described.select(label, "topic", F.col("termIndices").alias("term_indices"), F.col("termWeights").alias("term_weights")))
+        mixtures.append(topics.mixture_arrays(model, data).select(label, "id", "topic_distribution"))
+    write_parquet(mixtures[0].union(mixtures[1]), f"{out_dir}/topic_mixtures")
+    write_parquet(terms[0].union(terms[1]), f"{out_dir}/topic_model_terms")
+
+
+def stored_topic_models(spark: SparkSession, table: str = "topic_model_terms") -> DataFrame:
+    """The newest stored topic terms or ``topic_mixtures`` of both models, in any later session too."""
+    return spark.read.parquet(latest_output(spark, "topic_models", table))
+
+
+def topic_model_from_saved_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``model, topic, term_indices, term_weights`` of both report models, stored and read back."""
+    store_topic_models(spark, tables_dir, new_run_dir(spark, "topic_models"))
+    return stored_topic_models(spark)
 
 
 def lda_em_reports_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -109,10 +154,8 @@ def lda_em_reports_to(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     data = topics.lda_input(count_vectors(feats))
     model = topics.fit_em_lda(data, k=EM_K, max_iter=EM_MAX_ITER, seed=topics.DEFAULT_SEED)
     topics.save_model(model, f"{out_dir}/model")
-    described = topics.describe_topics(topics.load_model(f"{out_dir}/model"), EM_TOP_TERMS).cache()
-    described.count()
+    described = topics.describe_topics(topics.load_model(f"{out_dir}/model"), EM_TOP_TERMS)
     data.unpersist()
-    feats.counts.unpersist()
     return topics.decode_terms(described, feats.vocab).select("topic", "rank", "term_index", "term", "weight")
 
 
@@ -142,7 +185,6 @@ def lda_topic_count_sweep(spark: SparkSession, tables_dir: str, ks=SWEEP_KS, par
     with ThreadPoolExecutor(max_workers=parallelism or len(ks)) as pool:
         results = list(pool.map(fit_and_describe, ks))
     data.unpersist()
-    feats.counts.unpersist()
     # Small: k topics x 30 terms per fit.
     rows = [row for fit in results for row in fit]
     swept = spark.createDataFrame(rows, "topic int, rank int, term_index int, weight double, k int")
@@ -167,11 +209,8 @@ def infer_topics(model_path: str, lines: DataFrame, vocab: DataFrame, n_terms: i
     return mixtures.join(ids, "id").select("file_name", "topic", "weight")
 
 
-def infer_topics_new_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``file_name, topic, weight``: mixtures of all reports from the stored model, without a fit.
-
-    Reports without a kept count of any vocabulary term get weight 0 on every topic.
-    """
+def _mixtures_of_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_name, w``: every report's topic weights under the stored model, all 0 without a kept count."""
     lines = read_report_lines(spark, tables_dir)
     vocab = read_table(spark, tables_dir, "vocab_model")
     # One row per topic, one weight per vocabulary term: fixed with the model.
@@ -181,5 +220,25 @@ def infer_topics_new_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.collect_list("term_index").alias("terms"), F.collect_list(F.col("tf").cast("double")).alias("counts")
     )
     names = lines.select(file_basename("file_path").alias("file_name")).distinct()
-    mixtures = names.join(bags, "file_name", "left").select("file_name", infer("terms", "counts").alias("w"))
-    return mixtures.select("file_name", F.posexplode("w").alias("topic", "weight"))
+    return names.join(bags, "file_name", "left").select("file_name", infer("terms", "counts").alias("w"))
+
+
+def infer_topics_new_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_name, topic, weight``: mixtures of all reports from the stored model, without a fit.
+
+    Reports without a kept count of any vocabulary term get weight 0 on every topic.
+    """
+    return _mixtures_of_stored_model(spark, tables_dir).select("file_name", F.posexplode("w").alias("topic", "weight"))
+
+
+def topic_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``year, topic, n_documents, share``: how much of each year's reports every topic takes up.
+
+    A report's year is that of the last change (UTC) of any delivered file of its
+    name, null if none was delivered. Reports with no weight on any topic are left out.
+    """
+    day = F.floor(F.unix_seconds(F.max("modified_at")) / 86400).cast("int")
+    years = read_report_files(spark, tables_dir).groupBy(file_basename("file_path").alias("file_name")).agg(F.year(F.date_from_unix_date(day)).alias("year"))
+    mixtures = _mixtures_of_stored_model(spark, tables_dir).where(F.exists("w", lambda x: x > 0))
+    weights = mixtures.join(years, "file_name", "left").select("year", F.posexplode("w").alias("topic", "weight"))
+    return weights.groupBy("year", "topic").agg(F.count("*").alias("n_documents"), F.avg("weight").alias("share"))

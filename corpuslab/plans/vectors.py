@@ -2,7 +2,7 @@
 
 :func:`build_features` runs the shared part once: letter tokens, term counts,
 document ids, the vocabulary and the kept counts (``tf >= min_tf``). The
-per-term counts are persisted because both the vocabulary fit and the
+per-term counts are stored as a table because both the vocabulary fit and the
 vectorisation read them. The vocabulary itself is collected to the driver: it
 is capped by its ``size`` parameter and must become a saved model anyway.
 """
@@ -52,7 +52,7 @@ def build_features(
     """Tokens, counts, ids, vocabulary, kept counts and smoothed IDF of ``lines``."""
     spark = lines.sparkSession
     tokens = documents.line_tokens(lines, stop_words=stop_words)
-    counts = stats.term_counts(tokens).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = write_parquet(stats.term_counts(tokens), new_run_dir(spark, "term_counts"))
     names = lines.select(file_basename("file_path").alias("file_name"))
     doc_ids, n_docs = documents.assign_dense_ids_counted(names, "file_name", "id")
     fitted = features.fit_vocabulary(stats.term_stats(counts), size=size, min_df=min_df, max_df=max_df, n_docs=n_docs)
@@ -93,7 +93,6 @@ def vectorize_reports_to(spark: SparkSession, tables_dir: str, out_dir: str, sho
     feats = build_features(lines)
     save_vocabulary_model(feats.terms, f"{out_dir}/vocabulary_model", min_tf=float(feats.min_tf), **FIT_PARAMS)
     stored = write_parquet(vector_rows(feats), f"{out_dir}/vector_rows")
-    feats.counts.unpersist()
     vecs = features.to_sparse_vector_columns(stored, feats.doc_ids, len(feats.terms), {"features": "tf", "tfidf": "tfidf"})
     vecs = vecs.join(feats.doc_ids, "id").persist(StorageLevel.MEMORY_AND_DISK)
     cleaned = clean_documents(lines)

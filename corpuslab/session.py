@@ -8,7 +8,9 @@ folder is only ever used when the session runs in local mode and names none.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -92,5 +94,31 @@ def output_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job_name: str) -> str:
-    """A folder that no earlier run used, for one run of one job."""
-    return f"{output_root(spark)}/{job_name}/run-{uuid.uuid4().hex}"
+    """A folder that no earlier run used, for one run of one job; names sort by time."""
+    return f"{output_root(spark)}/{job_name}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of completely written tables that match a glob pattern, in ascending order."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found)
+    return sorted(f.getPath().getParent().toString() for f in files or [])
+
+
+def latest_output(spark: SparkSession, job_name: str, table: str) -> str:
+    """The newest complete ``table`` that any session stored for a job; it takes the place of all earlier ones."""
+    runs = complete_tables(spark, f"{output_root(spark)}/{job_name}/run-*/{table}")
+    if not runs:
+        raise FileNotFoundError(f"no stored {table} of {job_name} under {output_root(spark)}")
+    return runs[-1]
+
+
+def stream_dir(spark: SparkSession, job_name: str, source: str) -> str:
+    """Folder for a stream's progress and table.
+
+    With ``spark.corpuslab.outputDir`` set it is the same for every session that
+    reads ``source``, so a stopped stream goes on where it was; otherwise it is new.
+    """
+    if not spark.conf.get(OUTPUT_DIR_CONF, None):
+        return new_run_dir(spark, job_name)
+    return f"{output_root(spark)}/{job_name}/stream-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

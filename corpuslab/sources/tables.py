@@ -60,9 +60,12 @@ TERM_TOTALS_SCHEMA = T.StructType(
     ]
 )
 
+REPORT_TEXTS_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("text", T.StringType())])
+
 SCHEMAS = {
     "report_lines": REPORT_LINES_SCHEMA,
     "report_files": REPORT_FILES_SCHEMA,
+    "report_texts": REPORT_TEXTS_SCHEMA,
     "term_count_lines": TEXT_LINE_SCHEMA,
     "doc_freq_lines": TEXT_LINE_SCHEMA,
     "vocab_model": VOCAB_MODEL_SCHEMA,

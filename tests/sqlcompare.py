@@ -11,6 +11,7 @@ import duckdb
 TABLES = (
     "report_lines",
     "report_files",
+    "report_texts",
     "term_count_lines",
     "doc_freq_lines",
     "vocab_model",

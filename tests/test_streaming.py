@@ -3,9 +3,12 @@
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import types as T
 
 from corpuslab.plans import corpus
+from corpuslab.session import OUTPUT_DIR_CONF
 from corpuslab.streaming import jobs
+from corpuslab.streaming.upsert_log import UpsertLog
 from sqlcompare import normalise, tables_dir
 
 
@@ -122,3 +125,33 @@ def test_incremental_ingest_restarts_and_handles_late_and_empty_deliveries(spark
     query.awaitTermination()
     ok, message = compare(log.read(spark), load_sql("incremental_report_ingest"), folder)
     assert ok, message
+
+
+def test_snapshots_keep_the_table_and_its_deletions(spark, scratch):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    log = UpsertLog(f"{scratch}/table", ["k"], schema).create(spark)
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), schema)
+    log.write_batch(rows((1, 1), (2, 1)), 0)
+    log.write_batch(rows((1, 2), (3, 2)), 1, deleted=rows((2, None)))
+    before = sorted(map(tuple, log.read(spark).collect()))
+    log.write_snapshot(spark, 1)
+    assert sorted(map(tuple, log.read(spark).collect())) == before == [(1, 2), (3, 2)]
+    log.write_batch(rows((2, 3)), 2, deleted=rows((3, None)))
+    log.write_batch(rows((2, 3)), 2, deleted=rows((3, None)))  # replayed
+    again = UpsertLog(f"{scratch}/table", ["k"], schema)
+    assert sorted(map(tuple, again.read(spark).collect())) == [(1, 2), (2, 3)]
+    assert sorted(map(tuple, again.read(spark, until=0).collect())) == [(1, 1), (2, 1)]
+
+
+def test_registered_stream_goes_on_where_it_stopped(spark, scratch):
+    landing, path = f"{scratch}/landing", "x/one.txt"
+    write = lambda n, text: spark.createDataFrame([(path, n, text)], "file_path string, line_no long, line string").write.parquet(f"{landing}/report_lines{n}.parquet")
+    spark.conf.set(OUTPUT_DIR_CONF, f"{scratch}/out")
+    try:
+        write(0, "bank loan")
+        assert {r["term"]: r["tf"] for r in jobs.stream_term_counts(spark, landing).collect()} == {"bank": 1, "loan": 1}
+        write(1, "bank")
+        assert {r["term"]: r["tf"] for r in jobs.stream_term_counts(spark, landing).collect()} == {"bank": 2, "loan": 1}
+        assert len(os.listdir(f"{scratch}/out/stream_term_counts")) == 1
+    finally:
+        spark.conf.unset(OUTPUT_DIR_CONF)

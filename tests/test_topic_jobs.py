@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from corpuslab.functions.stopwords import ENGLISH_STOP_WORDS
 from corpuslab.plans import saved_outputs, topics, vectors
+from corpuslab.session import OUTPUT_DIR_CONF, new_run_dir
 from corpuslab.sources.tables import read_report_lines
 from sqlcompare import tables_dir
 
@@ -49,3 +50,35 @@ def test_em_jobs(spark, scratch):
     _check_topic_terms(rows, 10, 10)
     report_rows = topics.lda_em_reports_to(spark, tables_dir("sf0.01"), f"{scratch}/em_reports").collect()
     _check_topic_terms(report_rows, 10, 10)
+
+
+def test_topics_of_tfidf_weights_and_of_small_corpora(spark):
+    lines = read_report_lines(spark, tables_dir("sf0.01"))
+    _check_topic_terms(topics.topic_words(lines, stop_words=None, value_col="tfidf", max_iter=5).collect(), 12, 30)
+    few = read_report_lines(spark, tables_dir("sf0.001"))
+    assert topics.topic_words(few, min_df=0.01, max_df=0.5, max_iter=5).count() > 0
+
+
+def test_stored_topic_models_replace_earlier_ones(spark, scratch):
+    spark.conf.set(OUTPUT_DIR_CONF, scratch)
+    try:
+        for _ in range(2):
+            topics.store_topic_models(spark, tables_dir("sf0.01"), new_run_dir(spark, "topic_models"), max_iter=3)
+        terms = topics.stored_topic_models(spark).collect()
+        assert sorted((r["model"], r["topic"]) for r in terms) == [(m, t) for m in ("counts", "tfidf") for t in range(12)]
+        assert all(len(set(r["term_indices"])) == len(r["term_weights"]) == 30 and sum(r["term_weights"]) <= 1 + 1e-9 for r in terms)
+        mixtures = topics.stored_topic_models(spark, "topic_mixtures")
+        assert mixtures.count() == mixtures.select("model", "id").distinct().count() > 0
+    finally:
+        spark.conf.unset(OUTPUT_DIR_CONF)
+
+
+def test_topic_shares_of_a_year_sum_to_one(spark):
+    folder = tables_dir("sf0.01")
+    rows = topics.topic_trend_by_year(spark, folder).collect()
+    years = {}
+    for r in rows:
+        years.setdefault(r["year"], []).append(r)
+    assert all(len(x) == 12 and abs(sum(r["share"] for r in x) - 1) < 1e-6 and len({r["n_documents"] for r in x}) == 1 for x in years.values())
+    weights = topics.infer_topics_new_reports(spark, folder).where("weight > 0")
+    assert sum(x[0]["n_documents"] for x in years.values()) == weights.select("file_name").distinct().count()
