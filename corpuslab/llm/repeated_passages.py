@@ -5,12 +5,15 @@ short string of bytes that equal windows always agree on, so repeats meet in one
 group wherever they are. A run that an earlier document holds as a whole is removed
 at once. Where runs of a group differ, their windows are suffixes of the runs' text:
 they are put in order by a hash-compared merge sort, equal neighbours are confirmed
-byte by byte, and all but those of the earliest document are removed.
+byte by byte, and all but those of the earliest document are removed. A group that is
+too large for one task is compared in parts; windows that no earlier document of their
+part holds are then compared between the parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +27,12 @@ from corpuslab.llm.window_runs import window_runs
 WIDTH = 50
 #: Windows that are sorted together at least, if there are as many.
 SORTED_WINDOWS = 500_000
+#: Windows of one group that are compared together; a larger group is split into parts of about this size.
+PART_WINDOWS = 1 << 15
 #: A place is the first window's byte times 2^32 plus the number of windows.
 _SHIFT = 32
 RUN_SQL = "gram long, content long, doc_id long, place long"
+PART_SQL = "gram long, part long, doc_id long, place long, data binary"
 
 
 def _bytes(text: pa.Scalar) -> np.ndarray:
@@ -60,96 +66,120 @@ def _runs(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(run, RUN_SQL)
 
 
-def _judged(runs: DataFrame) -> DataFrame:
-    """Runs that an earlier document holds (``open`` false), and those whose windows must be compared (true).
+def _judged(runs: DataFrame, part_windows: int) -> DataFrame:
+    """Runs with the ``part`` of their group that they are compared in; null if an earlier document holds the whole run.
 
-    Rows come in order of gram, content and document. Of a group, only the earliest
-    document's rows of each content are held, so large groups of copies pass by.
+    Rows come in order of gram, content and document. Of each content only the
+    earliest document's rows go on, so large groups of copies pass by, and runs whose
+    group has no other content end here. Groups of up to ``part_windows`` windows are part 0,
+    larger ones are split into parts 1, 2 and so on; no more than a part is held.
     """
     names = ["gram", "content", "doc_id", "place"]
 
-    def rows(columns: list[np.ndarray], which: np.ndarray, open_: bool) -> Iterator[pa.RecordBatch]:
+    def rows(columns: list[np.ndarray], which: np.ndarray, part: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
         if which.any():
             gram, _, doc_id, place = (pa.array(c[which]) for c in columns)
-            yield pa.RecordBatch.from_arrays([gram, doc_id, place, pa.array(np.full(int(which.sum()), open_))], ["gram", "doc_id", "place", "open"])
+            parts = pa.nulls(len(gram), pa.int64()) if part is None else pa.array(part[which])
+            yield pa.RecordBatch.from_arrays([gram, doc_id, place, parts], ["gram", "doc_id", "place", "part"])
 
-    def several(gram: np.ndarray, content: np.ndarray) -> np.ndarray:
-        """Whether a row's group has more than one content."""
+    def parts(gram: np.ndarray, content: np.ndarray, windows: np.ndarray, gone: int) -> tuple[np.ndarray, np.ndarray]:
+        """Whether a row's group has more than one content, and its part; ``gone`` windows of the first group came before."""
         first = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
         last = np.r_[first[1:], len(gram)] - 1
-        return np.repeat(content[first] != content[last], last - first + 1)
+        n, before = last - first + 1, np.where(first == 0, gone, 0)
+        ahead = np.cumsum(windows) - windows
+        ahead += np.repeat(before - ahead[first], n)
+        part = np.where(np.repeat(np.add.reduceat(windows, first) + before > part_windows, n), 1 + ahead // part_windows, 0)
+        return np.repeat((content[first] != content[last]) | (before > 0), n), part
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, np.int64)] * 4
+        held, gone = [np.empty(0, np.int64)] * 4, 0
         for batch in batches:
             columns = [np.concatenate(x) for x in zip(held, _numpy(batch, names))]
             gram, content, doc_id, _ = columns
             new = np.r_[True, (gram[1:] != gram[:-1]) | (content[1:] != content[:-1])]
             earliest = doc_id[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
-            yield from rows(columns, doc_id > earliest, False)
+            yield from rows(columns, doc_id > earliest)
             columns = [c[doc_id == earliest] for c in columns]
-            cut = np.searchsorted(columns[0], columns[0][-1])
-            done, held = [c[:cut] for c in columns], [c[cut:] for c in columns]
-            if cut:
-                yield from rows(done, several(*done[:2]), True)
+            gram, content, _, place = columns
+            windows = place & (1 << _SHIFT) - 1
+            several, part = parts(gram, content, windows, gone)
+            # The last group may go on. Once it has parts, only its last content is held.
+            cut = done = int(np.searchsorted(gram, gram[-1]))
+            if part[-1]:
+                done = len(gram) - int((content[cut:] == content[-1]).sum())
+            yield from rows([c[:done] for c in columns], several[:done], part[:done])
+            held, gone = [c[done:] for c in columns], int(windows[cut:done].sum()) + (0 if cut else gone)
         if len(held[0]):
-            yield from rows(held, several(*held[:2]), True)
+            yield from rows(held, *parts(*held[:2], held[3] & (1 << _SHIFT) - 1, gone))
 
     ordered = runs.repartition("gram").sortWithinPartitions("gram", "content", "doc_id")
-    return ordered.mapInArrow(run, "gram long, doc_id long, place long, open boolean")
+    return ordered.mapInArrow(run, "gram long, doc_id long, place long, part long")
 
 
 def _with_bytes(open_runs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """``gram, doc_id, place, data``: the runs with the bytes that their windows cover."""
-    by_text = open_runs.groupBy("doc_id").agg(F.collect_set(F.struct("gram", "place")).alias("runs"))
+    """``gram, part, doc_id, place, data``: the runs with the bytes that their windows cover."""
+    by_text = open_runs.groupBy("doc_id").agg(F.collect_set(F.struct("gram", "part", "place")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = batch.column("runs")
-            gram, place = runs.flatten().flatten()
+            gram, part, place = (x.to_numpy() for x in runs.flatten().flatten())
             owner = np.repeat(np.arange(len(runs)), runs.value_lengths())
             text, doc_id = [bytes(x.as_buffer()) for x in batch.column("text")], batch.column("doc_id").to_numpy()
-            spans = zip(owner.tolist(), (place.to_numpy() >> _SHIFT).tolist(), (place.to_numpy() & (1 << _SHIFT) - 1).tolist())
-            parts = [text[i][at : at + n + width - 1] for i, at, n in spans]
-            for at in range(0, len(parts), 100_000):
-                part = slice(at, at + 100_000)
-                columns = [pa.array(x[part]) for x in (gram.to_numpy(), doc_id[owner], place.to_numpy())]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(parts[part], pa.binary())], ["gram", "doc_id", "place", "data"])
-
-    return texts.join(by_text, "doc_id").select("doc_id", "text", "runs").mapInArrow(run, "gram long, doc_id long, place long, data binary")
-
-
-def repeated_windows(gram: np.ndarray, doc_id: np.ndarray, place: np.ndarray, parts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Documents and places of the windows that an earlier document holds, among runs of whole groups."""
-    first, n = place >> _SHIFT, place & (1 << _SHIFT) - 1
-    data = np.frombuffer(b"".join(parts), np.uint8)
-    owner = np.repeat(np.arange(len(n)), n)
-    inside = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
-    starts = np.repeat(np.cumsum(n + width - 1) - (n + width - 1), n) + inside
+            spans = zip(owner.tolist(), (place >> _SHIFT).tolist(), (place & (1 << _SHIFT) - 1).tolist())
+            data = [text[i][at : at + n + width - 1] for i, at, n in spans]
+            for at in range(0, len(data), 100_000):
+                some = slice(at, at + 100_000)
+                columns = [pa.array(x[some]) for x in (gram, part, doc_id[owner], place)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(data[some], pa.binary())], ["gram", "part", "doc_id", "place", "data"])
+
+    return texts.join(by_text, "doc_id").select("doc_id", "text", "runs").mapInArrow(run, PART_SQL)
+
+
+def repeated_windows(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, docs: np.ndarray, width: int) -> np.ndarray:
+    """Whether a document before the window's own holds the window at ``starts`` in the same group."""
     suffixes = Suffixes(data, width)
-    order = sorted_within(suffixes, starts, gram[owner])
+    order = sorted_within(suffixes, starts, groups)
     a, b = order[:-1], order[1:]
-    same = gram[owner[a]] == gram[owner[b]]
+    same = groups[a] == groups[b]
     same[same] = suffixes.equal(starts[a[same]], starts[b[same]])
     classes = np.flatnonzero(np.r_[True, ~same])
-    docs = doc_id[owner[order]]
-    earliest = np.repeat(np.minimum.reduceat(docs, classes), np.diff(np.r_[classes, len(order)]))
+    earliest = np.repeat(np.minimum.reduceat(docs[order], classes), np.diff(np.r_[classes, len(order)]))
     repeated = np.zeros(len(order), bool)
-    repeated[order] = docs > earliest
-    # Neighbouring windows of one run become one place again.
-    begins = np.flatnonzero(repeated & np.r_[True, ~repeated[:-1] | (owner[1:] != owner[:-1])])
-    ends = np.flatnonzero(repeated & np.r_[~repeated[1:] | (owner[1:] != owner[:-1]), True]) + 1
-    return doc_id[owner[begins]], (first[owner[begins]] + inside[begins]) << _SHIFT | (ends - begins)
+    repeated[order] = docs[order] > earliest
+    return repeated
 
 
 def _compared(open_runs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, place`` of repeated windows in runs of differing content."""
+    """``doc_id, place, data``: windows that an earlier document of their part holds, with null ``data``.
+
+    Of groups with several parts, the other windows follow one by one, with their bytes.
+    """
 
     def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        gram, doc_id, place = (table.column(c).to_numpy() for c in ("gram", "doc_id", "place"))
-        ids, places = repeated_windows(gram, doc_id, place, table.column("data").to_pylist(), width)
-        if len(ids):
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(places)], ["doc_id", "place"])
+        gram, part, doc_id, place = (table.column(c).to_numpy() for c in ("gram", "part", "doc_id", "place"))
+        group = np.cumsum(np.r_[False, (gram[1:] != gram[:-1]) | (part[1:] != part[:-1])])
+        first, n = place >> _SHIFT, place & (1 << _SHIFT) - 1
+        joined = b"".join(table.column("data").to_pylist())
+        owner = np.repeat(np.arange(len(n)), n)
+        inside = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+        starts = np.repeat(np.cumsum(n + width - 1) - (n + width - 1), n) + inside
+        repeated = repeated_windows(np.frombuffer(joined, np.uint8), starts, group[owner], doc_id[owner], width)
+
+        def rows(owner: np.ndarray, inside: np.ndarray, windows: np.ndarray | int, data: pa.Array) -> pa.RecordBatch:
+            places = (first[owner] + inside) << _SHIFT | windows
+            return pa.RecordBatch.from_arrays([pa.array(doc_id[owner]), pa.array(places), data], ["doc_id", "place", "data"])
+
+        # Neighbouring windows of one run become one place again.
+        begins = np.flatnonzero(repeated & np.r_[True, ~repeated[:-1] | (owner[1:] != owner[:-1])])
+        ends = np.flatnonzero(repeated & np.r_[~repeated[1:] | (owner[1:] != owner[:-1]), True]) + 1
+        if len(begins):
+            yield rows(owner[begins], inside[begins], ends - begins, pa.nulls(len(begins), pa.binary()))
+        others = np.flatnonzero(~repeated & (part[owner] > 0))
+        for at in range(0, len(others), 100_000):
+            some = others[at : at + 100_000]
+            yield rows(owner[some], inside[some], 1, pa.array([joined[i : i + width] for i in starts[some].tolist()], pa.binary()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, windows = [], 0
@@ -159,14 +189,14 @@ def _compared(open_runs: DataFrame, width: int) -> DataFrame:
                 windows += int((held[-1].column("place").to_numpy() & (1 << _SHIFT) - 1).sum())
                 if windows >= SORTED_WINDOWS:
                     table = pa.Table.from_batches(held)
-                    gram = table.column("gram").to_numpy()
-                    if cut := int(np.searchsorted(gram, gram[-1])):
+                    gram, part = table.column("gram").to_numpy(), table.column("part").to_numpy()
+                    if cut := len(gram) - int(((gram == gram[-1]) & (part == part[-1])).sum()):
                         yield from found(table.slice(0, cut))
                         held, windows = table.slice(cut).combine_chunks().to_batches(), 0
         if held:
             yield from found(pa.Table.from_batches(held))
 
-    return open_runs.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, "doc_id long, place long")
+    return open_runs.repartition("gram", "part").sortWithinPartitions("gram", "part").mapInArrow(run, "doc_id long, place long, data binary")
 
 
 def _spans(places: np.ndarray, width: int) -> list[tuple[int, int]]:
@@ -178,7 +208,7 @@ def _spans(places: np.ndarray, width: int) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), ends[np.r_[new[1:], len(ends)] - 1].tolist()))
 
 
-def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+def without_repeats(docs: DataFrame, width: int = WIDTH, part_windows: int = PART_WINDOWS) -> DataFrame:
     """``doc_id, n_bytes, removed, kept`` for every row of ``doc_id, text``.
 
     ``removed`` are the stretches of UTF-8 bytes (start, end) that windows of
@@ -189,10 +219,14 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text(F.col("text")).alias("text"))
     named = texts.where("doc_id IS NOT NULL")
-    judged = stored(_judged(_runs(named, width)), "judged-runs")
-    open_runs = _with_bytes(judged.where("open").select("gram", "doc_id", "place"), named.dropDuplicates(["doc_id"]), width)
+    judged = stored(_judged(_runs(named, width), part_windows), "judged-runs")
+    open_runs = _with_bytes(judged.where("part IS NOT NULL"), named.dropDuplicates(["doc_id"]), width)
     compared = stored(_compared(open_runs, width), "repeated-windows")
-    repeats = judged.where("NOT open").select("doc_id", "place").union(compared).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    # What is first in its part may still come later than the same bytes in another part.
+    others = compared.where("data IS NOT NULL")
+    earliest = others.groupBy("data").agg(F.min("doc_id").alias("earliest"))
+    places = [judged.where("part IS NULL"), compared.where("data IS NULL"), others.join(earliest, "data").where("doc_id > earliest")]
+    repeats = reduce(DataFrame.union, (x.select("doc_id", "place") for x in places)).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from corpuslab.llm.repeated_passages import document_repeats
+from corpuslab.llm.repeated_passages import document_repeats, without_repeats
 from corpuslab.llm.suffix_order import Suffixes, sorted_within
 
 
@@ -55,6 +55,15 @@ def test_query_equals_plain_python(spark, scratch):
     want = plain(rows)
     for doc_id, *found in out:
         assert tuple(found) == want[doc_id] if doc_id is not None else found[1] == 0
+    # Large groups are compared in parts, and groups may go on from batch to batch, with the same result.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        for part_windows in (1, 100):
+            for r in without_repeats(spark.read.parquet(f"{scratch}/documents.parquet"), part_windows=part_windows).where("doc_id IS NOT NULL").collect():
+                n_removed = sum(x["end"] - x["start"] for x in r["removed"])
+                assert (r["n_bytes"], n_removed, len(r["removed"]), hashlib.sha256(r["kept"]).hexdigest()) == want[r["doc_id"]]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_empty_table(spark, scratch):
