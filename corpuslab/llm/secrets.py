@@ -4,8 +4,11 @@ Assignments, access keys and long hexadecimal runs are found by their form.
 Encoded text is reported only if what it decodes to is a secret by structure:
 
 * ``jwt``: three dot-separated parts whose first decodes to a JSON header with an algorithm;
-* ``der_key``: base64 or hexadecimal of a DER sequence whose nested lengths fill it exactly and that holds a key;
-* ``ssh_key``: base64 of length-prefixed fields that name a key type and fill the data exactly.
+* ``der_key``: a DER sequence whose nested lengths fill it exactly and that holds a key;
+* ``ssh_key``: an SSH public key, or an OpenSSH private key, whose length-prefixed fields fill it exactly.
+
+Keys are found in base64 and in hexadecimal of either case, on one line or wrapped,
+also where line ends are escaped as in JSON. They may follow any text, and end where a line does.
 """
 
 from __future__ import annotations
@@ -14,7 +17,9 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +35,11 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 JWT = re.compile(r"\beyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-# Base64 of a DER sequence starts with M, that of a length below 65,536 with AAAA; lines may be wrapped.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-Za-z0-9+/]|AAAA)(?:[A-Za-z0-9+/]|\r?\n(?=[A-Za-z0-9+/]{16})){30,}={0,2}")
+LINE_END = r"[\x20\t]*(?:\\*\r?\n|\\+r\\+n|\\+n)[\x20\t]*"
+WRAP = re.compile(LINE_END)
+OPENSSH = b"openssh-key-v1\0"
+#: Characters of the shortest encoded key; a 32-byte public key takes 60 in base64.
+SHORTEST = 32
 
 Span = tuple[int, int, int]
 
@@ -72,6 +80,14 @@ def _der_items(data: bytes) -> list[tuple[int, bytes]] | None:
     return items
 
 
+def _der_size(data: bytes) -> int:
+    """Size of the DER value that ``data`` starts with; 0 if it gives none."""
+    if len(data) < 6 or 127 < data[1] and not 0 < data[1] & 127 <= 4:
+        return 0
+    width = data[1] & 127 if data[1] > 127 else 0
+    return 2 + width + (int.from_bytes(data[2 : 2 + width], "big") if width else data[1])
+
+
 def _is_der_key(data: bytes) -> bool:
     """One sequence that holds integers alone (RSA, DSA), or a key with the object identifier of its kind."""
     outer = _der_items(data)
@@ -87,30 +103,100 @@ def _is_der_key(data: bytes) -> bool:
     return (named and bool({3, 4} & set(tags))) or (tags[:2] == [2, 4] and 0xA0 in tags)
 
 
-def _is_ssh_key(data: bytes) -> bool:
-    fields, at = [], 0
-    while at + 4 <= len(data):
-        length = int.from_bytes(data[at : at + 4], "big")
-        fields.append(data[at + 4 : at + 4 + length])
-        at += 4 + length
-    return at == len(data) and len(fields) > 1 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+def _names_ssh_key(data: bytes) -> bool:
+    return data[:3] == b"\0\0\0" and data[4:].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+
+
+def _after_field(data: bytes, at: int) -> int:
+    """Where the length-prefixed field at ``at`` ends; beyond the data if it isn't whole."""
+    return at + 4 + int.from_bytes(data[at : at + 4], "big") if at + 4 <= len(data) else len(data) + 1
+
+
+def _ssh_sizes(data: bytes) -> list[int]:
+    """Sizes that an SSH key at the start of ``data`` can have, largest first."""
+    if data.startswith(OPENSSH):  # cipher, key derivation and its options, number of keys, public keys, private keys
+        at = len(OPENSSH)
+        for _ in range(3):
+            at = _after_field(data, at)
+        keys, at = int.from_bytes(data[at : at + 4], "big"), at + 4
+        if not keys or not _names_ssh_key(data[at + 4 :]):
+            return []
+        while keys >= 0 and at <= len(data):
+            keys, at = keys - 1, _after_field(data, at)
+        return [at] if at <= len(data) else []
+    sizes, at = [], _after_field(data, 0)
+    while (at := _after_field(data, at)) <= len(data):
+        sizes.append(at)
+    return sizes[::-1]
+
+
+class Encoding(NamedTuple):
+    """How bytes are written: what a key's first bytes look like, a run of lines, bits of a character."""
+
+    start: re.Pattern[str]
+    lines: re.Pattern[str]
+    bits: int
+    decode: Callable[[str], bytes]
+
+
+def _lines_of(characters: str) -> re.Pattern[str]:
+    return re.compile(f"[{characters}]++(?:{LINE_END}(?=[{characters}]{{16}})[{characters}]++)*+")
+
+
+# Every key starts with a DER sequence (byte 0x30), a field length from 4 to 255, or OpenSSH's name.
+ENCODINGS = (
+    Encoding(re.compile("M[A-P]|AAAA(?!A)|b3Bl"), _lines_of("A-Za-z0-9+/"), 6, lambda x: _decoded(x[: len(x) - (len(x) % 4 == 1)])),
+    Encoding(re.compile("30|000000(?!00)|6[fF]7065"), _lines_of("0-9A-Fa-f"), 4, lambda x: bytes.fromhex(x[: len(x) // 2 * 2])),
+)
+
+
+def _encoded_keys(text: str, encoding: Encoding) -> Iterator[Span]:
+    end = 0
+    while first := encoding.start.search(text, end):
+        begin, end = first.start(), encoding.lines.match(text, first.start()).end()
+        if end - begin >= SHORTEST:
+            yield from _keys_in_lines(text, begin, end, encoding)
+
+
+def _keys_in_lines(text: str, begin: int, end: int, encoding: Encoding) -> Iterator[Span]:
+    """Keys in a run of encoded lines, which may hold other words before and after them."""
+    lines, ends, shifts = [], [], []  # where each line ends once joined, and how far that is from its place in the text
+    joined = 0
+    for stop, after in [*(m.span() for m in WRAP.finditer(text, begin, end)), (end, end)]:
+        lines.append(text[begin:stop])
+        shifts.append(begin - joined)
+        joined += stop - begin
+        ends.append(joined)
+        begin = after
+    run, at = "".join(lines), 0
+    while m := encoding.start.search(run, at):
+        start, at = m.start(), m.start() + 1
+        head = encoding.decode(run[start : start + 32])
+        if head[:1] == b"0":
+            kind, sizes = 4, [_der_size(head)]
+        elif _names_ssh_key(head) or head.startswith(OPENSSH):
+            kind, sizes = 5, _ssh_sizes(encoding.decode(run[start:]))
+        else:
+            continue
+        for size in sizes:
+            stop = start - (-8 * size // encoding.bits)
+            line = bisect_left(ends, stop)
+            if size and line < len(ends) and ends[line] == stop and (kind == 5 or _is_der_key(encoding.decode(run[start:stop]))):
+                padding = "=" * (-(stop - start) % 4) if encoding.bits == 6 else ""
+                last = shifts[line] + stop
+                yield shifts[bisect_right(ends, start)] + start, kind, last + len(padding) * text.startswith(padding, last)
+                at = stop
+                break
 
 
 def find_secrets(text: str) -> list[Span]:
     """Start, kind (index in ``KINDS``) and end of every secret, in that order; code points, end exclusive."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end() - m.start(2) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
-    for m in HEX.finditer(text):
-        spans.append((m.start(), 2, m.end()))
-        if m[0].startswith("30") and len(m[0]) % 2 == 0 and _is_der_key(bytes.fromhex(m[0])):
-            spans.append((m.start(), 4, m.end()))
+    spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     spans += [(m.start(), 3, m.end()) for m in JWT.finditer(text) if _is_signed_token(m[0])]
-    for m in BASE64.finditer(text):
-        data = _decoded(m[0])
-        if _is_der_key(data):
-            spans.append((m.start(), 4, m.end()))
-        elif _is_ssh_key(data):
-            spans.append((m.start(), 5, m.end()))
+    for encoding in ENCODINGS:
+        spans += _encoded_keys(text, encoding)
     return sorted(spans)
 
 
