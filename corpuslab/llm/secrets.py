@@ -140,7 +140,7 @@ class Encoding(NamedTuple):
 
 
 def _lines_of(characters: str) -> re.Pattern[str]:
-    return re.compile(f"[{characters}]++(?:{LINE_END}(?=[{characters}]{{16}})[{characters}]++)*+")
+    return re.compile(f"[{characters}]++(?:{LINE_END}[{characters}]++)*+")
 
 
 # Every key starts with a DER sequence (byte 0x30), a field length from 4 to 255, or OpenSSH's name.
