@@ -3,7 +3,8 @@
 Each source gets a share of the corpus by weight, at most ``MAX_COPIES`` times its
 size. Whole copies of a source fill most of its target. For what is left, its
 documents are counted by exact length; a proportional number of each length is
-taken, and a subset-sum search over the lengths still free closes the last gap.
+taken, and a subset-sum search, which takes more documents and gives others back,
+closes the last gap.
 Which documents of a length are taken follows from a seeded hash of their ids.
 """
 
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from corpuslab.llm.common import read, stored, words
 
 MAX_COPIES = 3
-#: Words left over for the subset-sum search, if documents that short remain.
-SEARCH_WORDS = 20_000
+#: Bits that the subset-sum search keeps at most (512 MB); it then settles for the best sum so far.
+SEARCH_BITS = 1 << 32
 
 
 def targets(sizes: Mapping[str | None, int], weights: Mapping[str | None, float], max_copies: int = MAX_COPIES) -> dict[str | None, float]:
@@ -36,33 +37,54 @@ def targets(sizes: Mapping[str | None, int], weights: Mapping[str | None, float]
         capped |= above
 
 
-def _subset_sum(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def _subset_sum(lengths: np.ndarray, counts: np.ndarray, budget: int, start: np.ndarray | None = None) -> np.ndarray:
     """How many of each length to take so that their sum is as near below the budget as possible.
 
-    Sums that can be reached are bits of one integer; lots of 1, 2, 4, ... equal
-    lengths stand for all their numbers.
+    The search changes ``start`` (by default nothing is taken), whose sum is within
+    the budget: few documents of every length first, then more. Sums that can be
+    reached are bits of one integer; lots of 1, 2, 4, ... equal lengths, taken or
+    given back, stand for all their numbers.
     """
-    taken, reached, steps = np.zeros(len(lengths), np.int64), 1, []
-    for i in np.flatnonzero((lengths > 0) & (lengths <= budget) & (counts > 0)):
-        left, lot = min(int(counts[i]), budget // int(lengths[i])), 1
-        while left and not reached >> budget & 1:
-            lot = min(lot, left)
-            steps.append((i, lot, reached))
-            reached = (reached | reached << lot * int(lengths[i])) & ((2 << budget) - 1)
-            left, lot = left - lot, 2 * lot
-    total = reached.bit_length() - 1
-    for i, lot, before in reversed(steps):
-        if not before >> total & 1:
-            taken[i] += lot
-            total -= lot * int(lengths[i])
+    taken = np.zeros(len(lengths), np.int64) if start is None else start.astype(np.int64)
+    able = np.flatnonzero((lengths > 0) & (counts > 0))
+    if not len(able) or (taken[able] == counts[able]).all():
+        return taken
+    able = able[np.argsort(lengths[able], kind="stable")]
+    unit = int(np.gcd.reduce(lengths[able]))
+    length = {int(i): int(lengths[i]) // unit for i in able}
+    gap = (budget - int((taken * lengths).sum())) // unit
+    # More changes than this can be ordered so that a sum comes twice; what lies between is needless.
+    most = gap + 2 * max(length.values()) + 1
+    left = {(i, sign): min(most, int(n)) for i in length for sign, n in ((1, counts[i] - taken[i]), (-1, taken[i]))}
+    top = gap + sum(n * length[i] for (i, sign), n in left.items() if sign < 0) + 1
+    reached, zero, lot, kept, steps = 1, 0, 1, 0, []  # bit ``zero`` stands for the sum of ``start``
+    while any(left.values()):
+        for (i, sign), n in left.items():
+            if not n or reached >> gap + zero & 1 or kept > SEARCH_BITS:
+                continue
+            size = min(lot, n)
+            left[i, sign] -= size
+            steps.append((i, sign * size, reached, zero))
+            kept += reached.bit_length()
+            reached |= reached << size * length[i]
+            zero += size * length[i] if sign < 0 else 0
+            if reached.bit_length() > top:
+                reached &= (1 << top) - 1
+        if reached >> gap + zero & 1 or kept > SEARCH_BITS:
+            break
+        lot *= 2
+    total = (reached & (2 << gap + zero) - 1).bit_length() - 1 - zero
+    for i, change, before, zero in reversed(steps):
+        if total + zero < 0 or not before >> total + zero & 1:
+            taken[i] += change
+            total -= change * length[i]
     return taken
 
 
-def documents_by_length(lengths: np.ndarray, counts: np.ndarray, budget: int, search_words: int = SEARCH_WORDS) -> np.ndarray:
+def documents_by_length(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take for ``budget`` words, a like share of every length."""
     share, taken = budget / max(1, int((lengths * counts).sum())), np.zeros(len(lengths), np.int64)
-    due = left = 0.0
-    left = budget
+    due, left = 0.0, budget
     order = np.argsort(lengths)
     for i in order:
         if length := int(lengths[i]):
@@ -70,12 +92,12 @@ def documents_by_length(lengths: np.ndarray, counts: np.ndarray, budget: int, se
             taken[i] = max(0, min(int(counts[i]), round(due / length), left // length))
             due -= int(taken[i]) * length
             left -= int(taken[i]) * length
-    for i in order[::-1]:  # what the rounding left over, down to what the search covers
+    for i in order[::-1]:  # what the rounding left over
         if length := int(lengths[i]):
-            more = min(int(counts[i] - taken[i]), max(0, left - search_words // 2) // length)
+            more = min(int(counts[i] - taken[i]), left // length)
             taken[i] += more
             left -= more * length
-    return taken + _subset_sum(lengths, counts - taken, left)
+    return _subset_sum(lengths, counts, budget, taken)
 
 
 def _by_position(weights: list[float], sources: list[str | None]) -> dict[str | None, float]:

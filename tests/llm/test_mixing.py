@@ -24,6 +24,18 @@ def test_subset_sums_are_the_best_possible():
         assert (taken <= counts).all() and int(np.dot(taken, lengths)) == best
 
 
+def test_few_documents_meet_the_budget_as_nearly_as_any_choice():
+    r = random.Random(6)
+    cases = [([50, 70, 80], [1, 1, 1], 150), ([50_000, 70_000, 80_000], [1, 1, 1], 150_000), ([49_999, 70_001, 80_003], [1, 1, 1], 150_004)]
+    for _ in range(300):
+        lengths = r.sample(range(r.choice([0, 300]), 400), 4)
+        cases.append((lengths, [r.randint(0, 3) for _ in lengths], r.randint(0, 2500)))
+    for lengths, counts, budget in cases:
+        best = max(s for x in itertools.product(*(range(c + 1) for c in counts)) if (s := int(np.dot(x, lengths))) <= budget)
+        taken = mixing.documents_by_length(np.array(lengths), np.array(counts), budget)
+        assert (0 <= taken).all() and (taken <= counts).all() and int(np.dot(taken, lengths)) == best
+
+
 def test_every_length_gives_its_share():
     r = np.random.default_rng(1)
     lengths, counts = np.unique(r.lognormal(6, 1, 30000).astype(np.int64), return_counts=True)
