@@ -4,8 +4,8 @@ A Bradley-Terry model: the chance that document a is better than b is the logist
 function of the difference of their scores, and a score is a weighted sum of text
 features. Weights minimise the logistic loss over feature differences of pairs of
 a good and a poor labelled document. The threshold is the score quantile that
-leaves as large a share below it as the labels call poor; scores are shifted so
-that it lies at ``THRESHOLD`` and squeezed into 0 to 1.
+leaves as large a share of all labelled documents below it as the labels call poor;
+scores are shifted so that it lies at ``THRESHOLD`` and squeezed into 0 to 1.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from corpuslab.llm.common import let, read, stored, words
 from corpuslab.llm.text_counts import n_matching, n_repeated_lines, n_symbols, n_words_repeated
+from corpuslab.operators.summaries import exact_order_statistics
 
 THRESHOLD = 0.3
-#: Labelled documents that a fit uses at most, drawn by a hash of their ids, and pairs made of them.
+#: Labelled documents that weights are fitted on at most, drawn by a hash of their ids, and pairs made of them.
 MAX_LABELLED = 20_000
 PAIRS = 50_000
 
@@ -51,18 +52,20 @@ class PairwiseModel:
     weights: list[float]
     shift: float
 
-    def score(self, x: Column) -> Column:
+    def total(self, x: Column) -> Column:
         total = F.lit(self.shift)
         for i, w in enumerate(self.weights):
             total = total + F.lit(w) * F.get(x, F.lit(i))
-        return 1 / (1 + F.exp(-total))
+        return total
 
+    def score(self, x: Column) -> Column:
+        return 1 / (1 + F.exp(-self.total(x)))
 
-def fit_pairs(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-4, seed: int = 5) -> PairwiseModel:
-    """Fit on feature rows ``x`` with labels ``good``; with one label only, all documents score the threshold."""
-    at_threshold = float(np.log(THRESHOLD / (1 - THRESHOLD)))
+
+def fit_pairs(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-4, seed: int = 5) -> list[float]:
+    """Weights fitted on feature rows ``x`` with labels ``good``; with one label only, all are zero."""
     if good.all() or not good.any():
-        return PairwiseModel([0.0] * x.shape[1], at_threshold + 1e-9)
+        return [0.0] * x.shape[1]
     draw, scale = np.random.default_rng(seed), x.std(axis=0) + 1e-3
     difference = (draw.choice(x[good], pairs) - draw.choice(x[~good], pairs)) / scale
     weights = np.zeros(x.shape[1])
@@ -71,22 +74,31 @@ def fit_pairs(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: floa
         slope = difference.T @ (1 - p) / pairs - penalty * weights
         bend = (difference * (p * (1 - p))[:, None]).T @ difference / pairs + penalty * np.eye(len(weights))
         weights += np.linalg.solve(bend, slope)
-    weights /= scale
-    ordered, poor = np.sort(x @ weights), int((~good).sum())
-    return PairwiseModel(weights.tolist(), at_threshold - float(ordered[poor - 1] + ordered[poor]) / 2)
+    return (weights / scale).tolist()
 
 
 def fit(featured: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> PairwiseModel:
     """Fit on ``doc_id, x`` with ``doc_id, quality``; rows without a quality are left out.
 
-    At most about ``max_labelled`` labelled rows come to the driver, a few numbers each.
+    At most about ``max_labelled`` labelled rows come to the driver, a few numbers
+    each, to fit the weights. The threshold is exact over all labelled rows. With one
+    label only, all documents score the threshold.
     """
     known = labels.where("quality IS NOT NULL").select("doc_id", (F.col("quality") == 1).alias("good"))
     share = min(1.0, max_labelled / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = sorted((r["doc_id"], r["good"], r["x"]) for r in featured.join(drawn, "doc_id").select("doc_id", "good", "x").collect())
     x = np.array([r[2] for r in rows], float) if rows else np.empty((0, 0))
-    return fit_pairs(x, np.array([r[1] for r in rows], bool))
+    weights = fit_pairs(x, np.array([r[1] for r in rows], bool))
+    at_threshold = float(np.log(THRESHOLD / (1 - THRESHOLD)))
+    if not any(weights):
+        return PairwiseModel(weights, at_threshold + 1e-9)
+    total = PairwiseModel(weights, 0.0).total(F.col("x")).alias("total")
+    totals = stored(featured.join(known, "doc_id").select(F.lit(0).alias("all"), "good", total), "labelled-totals")
+    poor = totals.where("NOT good").count()
+    ranks = featured.sparkSession.createDataFrame([(0, poor - 1), (0, poor)], "all int, _rank long")
+    around = [r["_v"] for r in exact_order_statistics(totals, ["all"], "total", ranks).collect()]
+    return PairwiseModel(weights, at_threshold - sum(around) / 2)
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -1,9 +1,10 @@
 """Pairwise quality scores: accuracy on labels held out, and odd inputs."""
 
 import os
+import random
 import zlib
 
-from corpuslab.llm.pairwise_quality import document_quality_scores
+from corpuslab.llm.pairwise_quality import THRESHOLD, document_quality_scores, fit
 
 
 def test_held_out_labels_are_predicted(spark, data_dir):
@@ -17,6 +18,14 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     assert sum(good) / len(good) > 0.97 and 1 - sum(poor) / len(poor) > 0.85
 
 
+def test_threshold_rests_on_all_labels(spark):
+    r = random.Random(8)
+    rows = [(i, int(r.random() < 0.7)) for i in range(3000)]
+    featured = spark.createDataFrame([(i, [r.gauss(good, 1), r.random()]) for i, good in rows], "doc_id long, x array<double>")
+    model = fit(featured, spark.createDataFrame(rows, "doc_id long, quality int"), max_labelled=200)
+    assert featured.where(model.score(featured["x"]) < THRESHOLD).count() == sum(not good for _, good in rows)
+
+
 def test_odd_rows_and_no_labels(spark, scratch):
     rows = [(None, None, 1), (1, "", 1), (2, "a b " * 50, 1), (2, "a b " * 50, 1), (3, "x" * 300000, 1)]
     spark.createDataFrame(rows, "doc_id long, text string, x int").write.parquet(f"{scratch}/documents.parquet")
