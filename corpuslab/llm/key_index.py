@@ -2,8 +2,8 @@
 
 Keys are hashed into a bit array of twice their number. Keys alone at their
 position set its bit; the rest go on to a further, smaller array. A key's slot is
-the number of bits set before its own, so a look-up reads a few bits in constant
-expected time. A stored fingerprint per slot tells foreign keys apart.
+the number of bits set before its own. That number is stored for every 64 bits, so a
+look-up reads a few bytes in constant expected time. A stored fingerprint per slot tells foreign keys apart.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
 @dataclass(frozen=True)
 class KeyIndex:
     sizes: np.ndarray  # bits in each array
-    bits: np.ndarray  # all arrays' bits, packed
+    bits: np.ndarray  # all arrays' bits in words of 64, the first bit highest
+    ranks: np.ndarray  # bits set before each word
     fingerprints: np.ndarray  # by slot
 
     @staticmethod
@@ -42,18 +43,21 @@ class KeyIndex:
             sizes.append(size)
             arrays.append(np.packbits(alone))
             left = left[~alone[at]]
-        bits = np.concatenate(arrays) if arrays else np.empty(0, np.uint8)
-        index = KeyIndex(np.array(sizes, np.int64), bits, np.zeros(len(keys), np.uint32))
+        packed = b"".join(x.tobytes() for x in arrays)
+        bits = np.frombuffer(packed + bytes(-len(packed) % 8), ">u8").astype(np.uint64)
+        set_bits = np.bitwise_count(bits).astype(np.int64)
+        index = KeyIndex(np.array(sizes, np.int64), bits, np.cumsum(set_bits) - set_bits, np.zeros(len(keys), np.uint32))
         index.fingerprints[index._slots(keys)] = _fingerprints(keys.view(np.uint64))
         return index
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
-        keys, bits = keys.view(np.uint64), np.unpackbits(self.bits)
-        before, slots, open_, first = np.cumsum(bits, dtype=np.int64), np.full(len(keys), -1), np.arange(len(keys)), 0
+        keys = keys.view(np.uint64)
+        slots, open_, first = np.full(len(keys), -1), np.arange(len(keys)), 0
         for level, size in enumerate(self.sizes):
             at = first + (_mixed(keys[open_], level) % np.uint64(size)).astype(np.int64)
-            hit = bits[at] == 1
-            slots[open_[hit]] = before[at[hit]] - 1
+            upto = self.bits[at >> 6] >> (63 - (at & 63)).astype(np.uint64)  # the word up to the key's own bit
+            hit = upto & np.uint64(1) == 1
+            slots[open_[hit]] = self.ranks[at[hit] >> 6] + np.bitwise_count(upto[hit]) - 1
             open_, first = open_[~hit], first + size
         return slots
 

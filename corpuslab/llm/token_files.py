@@ -26,27 +26,27 @@ from corpuslab.session import new_run_dir
 
 END_ID = 2
 SEGMENT_IDS = 1 << 20
-#: Part and place of a segment, its keys, and the index: bits, fingerprints, first document and documents by slot.
+#: Part and place of a segment, its keys, its documents' bounds, and the index: bits, their ranks, fingerprints, first document and documents by slot.
 SEGMENT = pa.schema([
     ("part", pa.int32()), ("ids_before", pa.int64()), ("n_ids", pa.int64()), ("min_key", pa.int64()), ("max_key", pa.int64()),
-    ("keys", pa.list_(pa.int64())), ("ends", pa.binary()), ("sizes", pa.binary()), ("bits", pa.binary()),
+    ("keys", pa.list_(pa.int64())), ("bounds", pa.binary()), ("sizes", pa.binary()), ("bits", pa.binary()), ("ranks", pa.binary()),
     ("fingerprints", pa.binary()), ("firsts", pa.binary()), ("counts", pa.binary()), ("ids", pa.binary()),
 ])
 SEGMENT_SQL = (
-    "part int, ids_before long, n_ids long, min_key long, max_key long, keys array<long>, ends binary, sizes binary, "
-    "bits binary, fingerprints binary, firsts binary, counts binary, ids binary"
+    "part int, ids_before long, n_ids long, min_key long, max_key long, keys array<long>, bounds binary, sizes binary, "
+    "bits binary, ranks binary, fingerprints binary, firsts binary, counts binary, ids binary"
 )
 
 
 def _segment(part: int, ids_before: int, keys: list[int | None], ids: list[bytes]) -> pa.RecordBatch:
-    ends = np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)
+    bounds = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int64)
     nulls = sum(k is None for k in keys)  # they sort first, and aren't in the index
     distinct, firsts, counts = np.unique(np.array(keys[nulls:], np.int64), return_index=True, return_counts=True)
     index = KeyIndex.build(distinct)
     by_slot = np.argsort(index.slots(distinct))
     row = (
-        part, ids_before, int(ends[-1]), int(distinct[0]) if len(distinct) else None, int(distinct[-1]) if len(distinct) else None, keys,
-        ends.tobytes(), index.sizes.tobytes(), index.bits.tobytes(), index.fingerprints.tobytes(),
+        part, ids_before, int(bounds[-1]), int(distinct[0]) if len(distinct) else None, int(distinct[-1]) if len(distinct) else None, keys,
+        bounds.tobytes(), index.sizes.tobytes(), index.bits.tobytes(), index.ranks.tobytes(), index.fingerprints.tobytes(),
         (firsts[by_slot] + nulls).tobytes(), counts[by_slot].tobytes(), b"".join(ids),
     )
     return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, SEGMENT)], schema=SEGMENT)
@@ -84,8 +84,8 @@ def write_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END
 def _index(row: dict) -> tuple[KeyIndex, np.ndarray, np.ndarray, np.ndarray]:
     """A segment's key index, first document and number of documents by slot, and all documents' bounds."""
     array = lambda name, kind: np.frombuffer(row[name], kind)
-    index = KeyIndex(array("sizes", np.int64), array("bits", np.uint8), array("fingerprints", np.uint32))
-    return index, array("firsts", np.int64), array("counts", np.int64), np.concatenate([[0], array("ends", np.int64)])
+    index = KeyIndex(array("sizes", np.int64), array("bits", np.uint64), array("ranks", np.int64), array("fingerprints", np.uint32))
+    return index, array("firsts", np.int64), array("counts", np.int64), array("bounds", np.int64)
 
 
 def ids_of(spark: SparkSession, path: str, doc_id: int) -> list[np.ndarray]:
@@ -113,14 +113,19 @@ def documents_in(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 index, firsts, counts, bounds = _index(row)
-                keys, ids = row["keys"], memoryview(row["ids"])
-                nulls = sum(k is None for k in keys)
-                slots, at = index.slots(np.array(keys[nulls:], np.int64)), np.arange(nulls, len(keys))
-                if len(slots) and not ((slots >= 0) & (firsts[slots] <= at) & (at < firsts[slots] + counts[slots])).all():
-                    raise ValueError(f"a key of part {row['part']} isn't where its index says")
-                sums = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(bounds, bounds[1:])]
-                start = bounds[:-1] + row["ids_before"] + row["part_start"]
-                columns = [pa.array(keys, pa.int64()), pa.array(start), pa.array(np.diff(bounds)), pa.array(sums, pa.int64())]
+                named, ids = [k for k in row["keys"] if k is not None], memoryview(row["ids"])
+                nulls, keys = len(row["keys"]) - len(named), np.unique(np.array(named, np.int64))
+                slots = index.slots(keys)
+                if (slots < 0).any() or counts[slots].sum() != len(named):
+                    raise ValueError(f"the index of part {row['part']} doesn't know all its keys")
+                n = counts[slots]
+                nth = np.arange(len(named)) - np.repeat(np.cumsum(n) - n, n)  # among the rows of one key
+                at = np.r_[np.arange(nulls), np.repeat(firsts[slots], n) + nth]
+                begins, ends = bounds[at], bounds[at + 1]
+                sums = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(begins.tolist(), ends.tolist())]
+                start = begins + row["ids_before"] + row["part_start"]
+                found = pa.array([*[None] * nulls, *np.repeat(keys, n).tolist()], pa.int64())
+                columns = [found, pa.array(start), pa.array(ends - begins), pa.array(sums, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return segments.join(F.broadcast(begins), "part").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")

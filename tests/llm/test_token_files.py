@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpuslab.llm import token_files
@@ -29,6 +30,22 @@ def test_key_index_is_minimal_perfect_and_knows_foreign_keys():
         assert (index.slots(keys + 1)[~np.isin(keys + 1, keys)] == -1).mean() > 0.99 if n > 2 else True
 
 
+def test_a_look_up_reads_only_the_words_of_its_key():
+    keys = np.arange(10000) * 977
+    index = KeyIndex.build(keys)
+    slots = index.slots(keys)
+    index.bits[0] = 0
+    assert (index.slots(keys) == slots).mean() > 0.99
+
+
+def test_places_come_from_the_index(spark, scratch):
+    docs = spark.createDataFrame([(i // 2, "word " * i) for i in range(50)] + [(None, "no key")], "doc_id long, text string")
+    token_files.write_ids(docs, f"{scratch}/ids", token_files.default_tokenizer())
+    spark.read.parquet(f"{scratch}/ids").withColumn("keys", F.reverse("keys")).write.parquet(f"{scratch}/reversed")
+    found = [sorted(map(str, token_files.documents_in(spark, f"{scratch}/{x}").collect())) for x in ("ids", "reversed")]
+    assert found[0] == found[1] and len(found[0]) == 51
+
+
 def test_files_round_trip(spark, scratch):
     texts = ["", None, "The word of it.", "é😀 " * 50, "long " * 9000, " \n"]
     rows = [(i * 7 - 50, texts[i % 6], 1) for i in range(200)] + [(6, "again", 1), (6, "again twice", 1), (None, "no key", 1)]
