@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslab.llm.common import read, stored, whole_text
@@ -45,16 +45,25 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view(np.int64)[0])
 
 
-def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fp`` of every row; ``fp`` is the signed fingerprint of its whole text (null: empty)."""
+def _digest(text: Column) -> Column:
+    return F.sha2(whole_text(text), 256)
+
+
+def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, digests: bool = False) -> DataFrame:
+    """``doc_id, fp`` of every row; ``fp`` is the signed fingerprint of its whole text (null: empty).
+
+    With ``digests``, ``digest`` follows, which tells different texts apart.
+    """
+    more = [_digest(F.col("text")).alias("digest")] if digests else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(x.as_py(), shingle_words) for x in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints, pa.int64())], ["doc_id", "fp"])
+            columns = [batch.column("doc_id"), pa.array(prints, pa.int64()), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fp", *batch.schema.names[2:]])
 
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text(F.col("text")).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fp long")
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text(F.col("text")).alias("text"), *more)
+    return rows.mapInArrow(run, "doc_id long, fp long" + ", digest string" * digests)
 
 
 def _segments(max_bits: int) -> list[tuple[int, int]]:
@@ -122,6 +131,12 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return index.mapInArrow(run, "a long, b long").distinct()
 
 
+def _rooted(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``prints`` with ``root``, which is the same for all fingerprints ``fp`` that links connect."""
+    roots = connected_components(links(prints.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    return prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fp, component_id`` for every row of ``doc_id, text``.
 
@@ -133,8 +148,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     rows = stored(with_fingerprints(docs, shingle_words), "fingerprints")
     prints = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    roots = connected_components(links(prints.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    rooted = prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rooted = _rooted(prints, max_bits)
     components = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     named = rooted.join(components, "root").select("fp", "component_id")
     return rows.join(named, "fp").select("doc_id", "fp", "component_id")
@@ -143,11 +157,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without their near duplicates: of each group the smallest doc_id stays, once.
 
-    Rows without a doc_id can't be named as the one to keep; all of them stay.
+    Different texts may share a doc_id: each group keeps a text of its own, and of
+    several under its smallest doc_id the one with the smallest digest. Rows without
+    a doc_id can't be named as the one to keep; all of them stay.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    chosen = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    rows = with_fingerprints(docs, shingle_words, digests=True)
+    least = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "digest"))).alias("least")
+    prints = stored(rows.groupBy("fp").agg(least), "distinct-fingerprints")
+    chosen = _rooted(prints, max_bits).groupBy("root").agg(F.min("least").alias("least")).select("least.*")
+    named = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), _digest(F.col("text")).alias("digest"))
+    kept = named.join(chosen, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
+    return kept.select("doc.*").unionByName(docs.where("doc_id IS NULL"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

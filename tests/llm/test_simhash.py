@@ -76,5 +76,8 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(5, text, 1), (2, text, 2), (2, text, 2), (None, text, 3), (9, "other words entirely here", 4)]
     kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, x int"))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
+    rows = [(1, text, 1), (1, "quite another text under that id", 2), (1, None, 3), (1, "", 3), (4, text, 4)]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, x int"))
+    assert sorted(r["x"] for r in kept.collect()) == [1, 2, 3]
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(empty).count() == 0 and simhash.one_of_each_group(empty).count() == 0
