@@ -86,6 +86,11 @@ def assemble_documents(
         .agg(F.sort_array(F.collect_set(F.struct("line_no", tokens_col))).alias("lines"))
         .select(key, "file_path", "chunk", F.flatten(F.transform("lines", lambda r: r[tokens_col])).alias("words"))
     )
+    return join_chunks(per_chunk, key, out_col)
+
+
+def join_chunks(per_chunk: DataFrame, key: str = "file_name", out_col: str = "all_words") -> DataFrame:
+    """One row per ``key`` with the ``words`` of its chunks, in order of ``file_path`` and ``chunk``."""
     return per_chunk.groupBy(key).agg(
         F.flatten(
             F.transform(

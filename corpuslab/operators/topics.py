@@ -2,8 +2,7 @@
 
 MLlib's LDA draws its mini-batches and initial state per partition, so the same
 seed gives the same model only on the same layout. :func:`lda_input` fixes the
-layout: documents hash-partitioned by id into a count derived from the corpus
-size, sorted by id inside each partition, and persisted for the iterations.
+layout: documents hash-partitioned by id into a set number of partitions, sorted by id inside each partition, and persisted for the iterations.
 
 Results are returned as long tables:
 
@@ -20,16 +19,18 @@ from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Partitions of the LDA input. Set it to the cores that a fit may use; it is part of
-# what a seed reproduces, so it never follows from the data.
+# Session setting for the partitions of every fit's input: the tasks, and so the cores, that each
+# iteration spreads over. They are part of what a seed reproduces, so they never follow from the data.
+LDA_PARTITIONS_CONF = "spark.corpuslab.ldaPartitions"
 LDA_PARTITIONS = 4
 DEFAULT_SEED = 1234
 
 
-def lda_input(vectors: DataFrame, partitions: int = LDA_PARTITIONS, id_col: str = "id") -> DataFrame:
+def lda_input(vectors: DataFrame, partitions: int | None = None, id_col: str = "id") -> DataFrame:
     """``vectors`` hash-partitioned by id, sorted and checkpointed.
 
-    The layout is fixed, so a seed reproduces a fit. The checkpoint cuts the
+    Without ``partitions``, their number is the session's ``spark.corpuslab.ldaPartitions``,
+    or ``LDA_PARTITIONS`` where that is unset. The layout is fixed, so a seed reproduces a fit. The checkpoint cuts the
     lineage: every LDA iteration runs small jobs over this input, and a short
     lineage keeps their scheduling cost low and lets a lost partition be re-read
     instead of recomputed. The result is deliberately not cached: MLlib's LDA
@@ -39,6 +40,7 @@ def lda_input(vectors: DataFrame, partitions: int = LDA_PARTITIONS, id_col: str
     from corpuslab.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(vectors.sparkSession)
+    partitions = partitions or int(vectors.sparkSession.conf.get(LDA_PARTITIONS_CONF, str(LDA_PARTITIONS)))
     return vectors.repartition(partitions, id_col).sortWithinPartitions(id_col).checkpoint(eager=True)
 
 

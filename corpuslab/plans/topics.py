@@ -144,8 +144,9 @@ def stored_topic_models(spark: SparkSession, table: str = "topic_model_terms") -
 
 def topic_model_from_saved_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``model, topic, term_indices, term_weights`` of both report models, stored and read back."""
-    store_topic_models(spark, tables_dir, new_run_dir(spark, "topic_models"))
-    return stored_topic_models(spark)
+    run_dir = new_run_dir(spark, "topic_models")
+    store_topic_models(spark, tables_dir, run_dir)
+    return spark.read.parquet(f"{run_dir}/topic_model_terms")  # another run may have ended since
 
 
 def lda_em_reports_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:

@@ -92,14 +92,39 @@ def read_doc_freq_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+#: Characters that end a field or a line, and how they are written inside keys; the backslash comes first.
+ESCAPES = {"\\": "\\\\", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
+
+
+def _escaped(key: Column) -> Column:
+    for character, written in ESCAPES.items():
+        key = F.replace(key, F.lit(character), F.lit(written))
+    return key
+
+
+def _unescaped(key: Column) -> Column:
+    """Undo :func:`_escaped`; written backslashes are set apart first, so that what follows them stays as it is."""
+    parts = F.split(key, r"\\\\", -1)
+
+    def plain(part: Column) -> Column:
+        for character, written in list(ESCAPES.items())[1:]:
+            part = F.replace(part, F.lit(written), F.lit(character))
+        return part
+
+    return F.array_join(F.transform(parts, plain), "\\")
+
+
 def write_tsv(df: DataFrame, key_col: str, value_col: str, path: str) -> None:
     """Write ``key<TAB>value`` text files, sorted by key within each file.
 
+    Line ends, tabs and backslashes inside keys are written as ``\\n``, ``\\r``, ``\\t`` and
+    ``\\\\``, so every row is one line with two fields.
+
     The write fails if ``path`` already exists, so an earlier output is never
     replaced by accident.
     """
     (
-        df.select(F.concat_ws("\t", F.col(key_col), F.col(value_col).cast("string")).alias("value"))
+        df.select(F.concat_ws("\t", _escaped(F.col(key_col)), F.col(value_col).cast("string")).alias("value"))
         .sortWithinPartitions("value")
         .write.mode("errorifexists")
         .text(path)
@@ -110,5 +135,5 @@ def read_tsv_pairs(spark, path: str, key_col: str, value_col: str, value_type: s
     """Read back ``key<TAB>value`` text written by :func:`write_tsv`."""
     fields = F.split(F.col("value"), "\t", 2)
     return spark.read.text(path).select(
-        F.get(fields, 0).alias(key_col), F.get(fields, 1).cast(value_type).alias(value_col)
+        _unescaped(F.get(fields, 0)).alias(key_col), F.get(fields, 1).cast(value_type).alias(value_col)
     )

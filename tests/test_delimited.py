@@ -69,3 +69,10 @@ def test_tsv_round_trip_refuses_existing_folder(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == [("bank", 2), ("loan", 7)]
     with pytest.raises(Exception):
         delimited.write_tsv(df, "term", "document_count", out)
+
+
+def test_tsv_keys_may_hold_line_ends_tabs_and_backslashes(spark, scratch):
+    keys = ["a\rb", "a\nb", "a\tb", "a\\nb", "\\", "\\\\r", "\\\n", "plain", "\r\n\\"]
+    delimited.write_tsv(spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "term string, n long"), "term", "n", f"{scratch}/odd")
+    back = delimited.read_tsv_pairs(spark, f"{scratch}/odd", "term", "n", "bigint")
+    assert {tuple(r) for r in back.collect()} == {(k, i) for i, k in enumerate(keys)}

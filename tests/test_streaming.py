@@ -3,10 +3,12 @@
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpuslab.plans import corpus
 from corpuslab.session import OUTPUT_DIR_CONF
+from corpuslab.sources import line_buckets
 from corpuslab.streaming import jobs
 from corpuslab.streaming.upsert_log import UpsertLog
 from sqlcompare import normalise, tables_dir
@@ -71,6 +73,40 @@ def test_clean_reports_stream(spark, scratch):
     assert normalise(got.collect()) == normalise(want.collect())
 
 
+def test_a_batch_of_lines_writes_only_the_chunks_it_touches(spark, scratch):
+    landing, out, words = f"{scratch}/landing", f"{scratch}/out", ["bank loan", "profit"]
+    batches = [[("x/a.txt", n, words[0]) for n in range(5000)] + [("y/a.txt", 1, words[1])], [("x/a.txt", 4999, words[0]), ("x/a.txt", 5000, words[1])]]
+    written = []
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "file_path string, line_no long, line string").coalesce(1).write.parquet(f"{landing}/report_lines{i}.parquet")
+        query, chunks = jobs.run_stream_clean_reports(spark, landing, out)
+        query.awaitTermination()
+        stored = spark.read.parquet(f"{out}/table").where("batch IS NOT NULL").select("epoch", "file_path", "chunk", F.size("lines"))
+        written.append({tuple(r)[1:] for r in stored.collect()})
+    assert written[0] == {("x/a.txt", 0, 4096), ("x/a.txt", 1, 904), ("y/a.txt", 0, 1)}
+    assert written[1] - written[0] == {("x/a.txt", 1, 1)}
+    (doc,) = chunks.read(spark).collect()
+    assert doc["all_words"] == ["bank", "loan"] * 5000 + ["profit", "profit"] and doc["all_word_lengths"][-1] == 6
+
+
+def test_one_file_reads_one_bucket_of_lines(spark, scratch):
+    folder, schema = f"{scratch}/buckets", "file_path string, line_no long, line string"
+    rows = [(f"x/{i}.txt", n, f"line {n}") for i in range(40) for n in range(3)]
+    line_buckets.write_line_buckets(spark.createDataFrame(rows, schema), folder)
+    path = spark.createDataFrame([("x/7.txt",)], "file_path string")
+    (own,) = path.select(line_buckets.path_bucket()).first()
+    for bucket in os.listdir(folder):
+        for name in os.listdir(f"{folder}/{bucket}") if bucket.startswith("bucket=") and bucket != f"bucket={own}" else []:
+            with open(f"{folder}/{bucket}/{name}", "wb") as f:
+                f.write(b"not a table")  # made up for this test: any read of another bucket fails
+    read = lambda: sorted(map(tuple, line_buckets.lines_of(spark, folder, path).collect()))
+    assert read() == [r for r in rows if r[0] == "x/7.txt"]
+    line_buckets.replace_lines(spark.createDataFrame([("x/7.txt", 0, "new")], schema), path, folder)
+    assert read() == [("x/7.txt", 0, "new")]
+    line_buckets.replace_lines(spark.createDataFrame([], schema), path, folder)
+    assert read() == []
+
+
 def test_latest_deliveries_stream_keeps_latest_despite_late_arrival(spark, scratch):
     table = pq.read_table(os.path.join(tables_dir("sf0.01"), "report_files.parquet"))
     sorted_desc = table.sort_by([("landed_at", "descending")])
@@ -115,13 +151,15 @@ def test_incremental_ingest_restarts_and_handles_late_and_empty_deliveries(spark
     src = os.path.join(scratch, "landing")
     out = os.path.join(scratch, "out")
     os.makedirs(src)
+    buckets = os.path.join(scratch, "buckets")
+    line_buckets.write_line_buckets(corpus.read_report_lines(spark, folder), buckets)
     for i, p in enumerate(pieces[:2]):
         _deliver(src, "report_files", p, i)
-    query, log = jobs.run_incremental_report_ingest(spark, src, folder, out, max_files_per_trigger=1)
+    query, log = jobs.run_incremental_report_ingest(spark, src, buckets, out, max_files_per_trigger=1)
     query.awaitTermination()
     for i, p in enumerate(pieces[2:], start=2):
         _deliver(src, "report_files", p, i)
-    query, log = jobs.run_incremental_report_ingest(spark, src, folder, out, max_files_per_trigger=1)
+    query, log = jobs.run_incremental_report_ingest(spark, src, buckets, out, max_files_per_trigger=1)
     query.awaitTermination()
     ok, message = compare(log.read(spark), load_sql("incremental_report_ingest"), folder)
     assert ok, message
