@@ -12,6 +12,7 @@ part holds are then compared between the parts.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import reduce
 
@@ -48,13 +49,14 @@ def _batch(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 
 
 def _runs(texts: DataFrame, width: int) -> DataFrame:
-    """One row per run of windows of every text."""
+    """One row per run of windows of every text; contents are hashed with a base drawn for this table alone."""
+    base = int.from_bytes(os.urandom(8)) | 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, n = [], 0
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                r = window_runs(_bytes(text), width)
+                r = window_runs(_bytes(text), width, base)
                 held.append((r.gram, r.content, np.full(len(r.start), doc_id), r.start << _SHIFT | r.windows))
                 n += len(r.start)
                 if n > 100_000:

@@ -34,10 +34,15 @@ ASSIGN = re.compile(
 # A run that is too short has no longer match inside, so the length can be part of these patterns.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-JWT = re.compile(r"\beyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+DOTTED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]++){2,}+")
+#: A brace and what may follow it, in base64.
+HEADER_START = re.compile("e[wy]")
+BRACE = re.compile(rb"[{}]")
 LINE_END = r"[\x20\t]*(?:\\*\r?\n|\\+r\\+n|\\+n)[\x20\t]*"
 WRAP = re.compile(LINE_END)
 OPENSSH = b"openssh-key-v1\0"
+#: Fields that follow the name in a public SSH key at most (DSA has four numbers).
+SSH_FIELDS = 4
 #: Characters of the shortest encoded key; a 32-byte public key takes 60 in base64.
 SHORTEST = 32
 
@@ -53,12 +58,41 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
-def _is_signed_token(candidate: str) -> bool:
-    try:
-        header = json.loads(_decoded(candidate.split(".")[0]))
-    except (ValueError, RecursionError):
-        return False
-    return isinstance(header, dict) and isinstance(header.get("alg"), str)
+def _signed_tokens(text: str) -> Iterator[Span]:
+    """Three parts of a dotted name, the first of which ends with a header in JSON; other text may stand right before it."""
+    for chain in DOTTED.finditer(text):
+        begin, done = chain.start(), 0
+        parts = chain[0].split(".")
+        for i, part in enumerate(parts[:-2]):
+            if i >= done and (size := _header_size(part)):
+                end = begin + sum(map(len, parts[i : i + 3])) + 2
+                yield begin + len(part) - size, 3, end
+                done = i + 3
+            begin += len(part) + 1
+
+
+def _header_size(part: str) -> int:
+    """Characters at the end of ``part`` that decode to a JSON object naming an algorithm; 0 if there are none."""
+    if not HEADER_START.search(part):
+        return 0
+    for skipped in range(4):  # where the header's first character falls among four isn't known
+        data = _decoded(part[skipped:])
+        depth = at = 0
+        if data.endswith(b"}"):
+            for brace in reversed(list(BRACE.finditer(data))):
+                depth += 1 if brace[0] == b"}" else -1
+                at = brace.start()
+                if not depth:
+                    break
+        if not data.endswith(b"}") or depth or at % 3:
+            continue
+        try:
+            header = json.loads(data[at:])
+        except (ValueError, RecursionError):
+            continue
+        if isinstance(header, dict) and isinstance(header.get("alg"), str):
+            return len(part) - skipped - at // 3 * 4
+    return 0
 
 
 def _der_items(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -89,7 +123,7 @@ def _der_size(data: bytes) -> int:
 
 
 def _is_der_key(data: bytes) -> bool:
-    """One sequence that holds integers alone (RSA, DSA), or a key with the object identifier of its kind."""
+    """One sequence with the fields of a key in their order; certificates and requests have others."""
     outer = _der_items(data)
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
@@ -97,35 +131,40 @@ def _is_der_key(data: bytes) -> bool:
     if not inner:
         return False
     tags = [tag for tag, _ in inner]
-    if set(tags) == {2}:
+    if set(tags) == {2}:  # RSA and DSA: numbers alone
         return len(tags) >= 2 and max(len(x) for _, x in inner) >= 16
-    named = any(tag == 0x30 and (x := _der_items(content)) and x[0][0] == 6 for tag, content in inner)
-    return (named and bool({3, 4} & set(tags))) or (tags[:2] == [2, 4] and 0xA0 in tags)
+    if tags[:2] == [2, 4]:  # elliptic curve, with the curve's name
+        return 0xA0 in tags
+    # A private key with its version, else an encrypted private or a public key: first the kind's object identifier.
+    kind = 1 if tags[:3] == [2, 0x30, 4] else 0 if tags in ([0x30, 3], [0x30, 4]) else None
+    return kind is not None and bool((x := _der_items(inner[kind][1])) and x[0][0] == 6)
 
 
 def _names_ssh_key(data: bytes) -> bool:
     return data[:3] == b"\0\0\0" and data[4:].startswith((b"ssh-", b"ecdsa-", b"sk-"))
 
 
-def _after_field(data: bytes, at: int) -> int:
-    """Where the length-prefixed field at ``at`` ends; beyond the data if it isn't whole."""
-    return at + 4 + int.from_bytes(data[at : at + 4], "big") if at + 4 <= len(data) else len(data) + 1
+def _ssh_sizes(peek: Callable[[int, int], bytes], n_bytes: int) -> list[int]:
+    """Sizes that an SSH key can have, largest first; ``peek`` gives bytes from a place on, so fields are passed over unread."""
 
+    def after_field(at: int) -> int:
+        """Where the length-prefixed field at ``at`` ends; beyond the data if it isn't whole."""
+        return at + 4 + int.from_bytes(peek(at, 4), "big") if at + 4 <= n_bytes else n_bytes + 1
 
-def _ssh_sizes(data: bytes) -> list[int]:
-    """Sizes that an SSH key at the start of ``data`` can have, largest first."""
-    if data.startswith(OPENSSH):  # cipher, key derivation and its options, number of keys, public keys, private keys
+    if peek(0, len(OPENSSH)) == OPENSSH:  # cipher, key derivation and its options, number of keys, public keys, private keys
         at = len(OPENSSH)
         for _ in range(3):
-            at = _after_field(data, at)
-        keys, at = int.from_bytes(data[at : at + 4], "big"), at + 4
-        if not keys or not _names_ssh_key(data[at + 4 :]):
+            at = after_field(at)
+        keys, at = int.from_bytes(peek(at, 4), "big"), at + 4
+        if not keys or not _names_ssh_key(peek(at + 4, 12)):
             return []
-        while keys >= 0 and at <= len(data):
-            keys, at = keys - 1, _after_field(data, at)
-        return [at] if at <= len(data) else []
-    sizes, at = [], _after_field(data, 0)
-    while (at := _after_field(data, at)) <= len(data):
+        while keys >= 0 and at <= n_bytes:
+            keys, at = keys - 1, after_field(at)
+        return [at] if at <= n_bytes else []
+    sizes, at = [], after_field(0)
+    for _ in range(SSH_FIELDS):
+        if (at := after_field(at)) > n_bytes:
+            break
         sizes.append(at)
     return sizes[::-1]
 
@@ -138,6 +177,12 @@ class Encoding(NamedTuple):
     bits: int
     decode: Callable[[str], bytes]
 
+    def peek(self, run: str, start: int, at: int, n: int) -> bytes:
+        """``n`` bytes from byte ``at`` on of what is written from ``start`` on."""
+        group = at // 3 * 3  # three bytes are a whole number of characters in every encoding
+        first = start + group * 8 // self.bits
+        return self.decode(run[first : first + (at - group + n + 2) // 3 * 24 // self.bits])[at - group : at - group + n]
+
 
 def _lines_of(characters: str) -> re.Pattern[str]:
     return re.compile(f"[{characters}]++(?:{LINE_END}[{characters}]++)*+")
@@ -175,7 +220,7 @@ def _keys_in_lines(text: str, begin: int, end: int, encoding: Encoding) -> Itera
         if head[:1] == b"0":
             kind, sizes = 4, [_der_size(head)]
         elif _names_ssh_key(head) or head.startswith(OPENSSH):
-            kind, sizes = 5, _ssh_sizes(encoding.decode(run[start:]))
+            kind, sizes = 5, _ssh_sizes(lambda at, n: encoding.peek(run, start, at, n), (len(run) - start) * encoding.bits // 8)
         else:
             continue
         for size in sizes:
@@ -194,7 +239,7 @@ def find_secrets(text: str) -> list[Span]:
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end() - m.start(2) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    spans += [(m.start(), 3, m.end()) for m in JWT.finditer(text) if _is_signed_token(m[0])]
+    spans += _signed_tokens(text)
     for encoding in ENCODINGS:
         spans += _encoded_keys(text, encoding)
     return sorted(spans)

@@ -12,14 +12,18 @@ import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 from tokenizers import Tokenizer
 
 #: White space as tokenizers know it, with all up to the next; Python's also has the separators 1C to 1F.
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-#: A word of plain letters before a mark, which no token spans either.
-MARKED = re.compile(r"(\n?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,])")
+#: A line end, a word of plain letters and ASCII marks: no token spans two of them.
+WORD = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 MAX_PIECES = 1_000_000
+#: Byte-level tokenizers write each byte as a character: printable ones of Latin-1 as they are, all others from U+0100 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(x for x in range(256) if x not in _PRINTED)}
 GROUP_CHARS = 1 << 19
 
 
@@ -42,23 +46,39 @@ class PieceEncoder:
         # A Spark task has one core; the tokenizer's own threads would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenize = self._tokenizer.model.tokenize
         self._known: dict[str, bytes] = {}
-        self._marks = dict(zip(".,", self._ids([".", ","])))
+        self._marks = {"": b"", "\n": next(self._ids(["\n"]))}
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         return (struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
+    def _word_ids(self, word: str) -> bytes:
+        """Ids of letters, also after a space, which the model takes as one piece."""
+        written = word.replace(" ", "Ġ") if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        ids = [t.id for t in self._tokenize(written)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _learn(self, pieces: set[str]) -> None:
-        marked = {p: m for p in pieces if (m := MARKED.fullmatch(p))}
-        wanted = {m[1] for m in marked.values()} | {p for p in pieces if p not in marked}
-        new = [p for p in wanted if p not in self._known]
-        self._known |= zip(new, self._ids([x if x[0].isspace() else f" {x}" for x in new]))
-        for piece, m in marked.items():
-            self._known[piece] = self._known[m[1]] + self._marks[m[2]]
+        known, marks, others = self._known, self._marks, []
+        for piece in pieces:
+            if not (m := WORD.fullmatch(piece)):
+                others.append(piece)
+                continue
+            line_end, word, after = m.groups()
+            if (ids := known.get(line_end + word)) is None:
+                ids = marks["\n"] + self._word_ids(word) if line_end else self._word_ids(f" {word}")
+                known[line_end + word] = ids
+            if after:
+                if after not in marks:
+                    marks[after] = next(self._ids([after]))
+                known[piece] = ids + marks[after]
+        known |= zip(others, self._ids([x if x[0].isspace() else f" {x}" for x in others]))
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self._known) > MAX_PIECES:  # bounds memory; what is common comes back at once
-            self._known.clear()
+        if len(self._known) > MAX_PIECES:  # bounds memory; the pieces met first are mostly the common ones
+            self._known = dict(islice(self._known.items(), MAX_PIECES // 2))
+            self._marks = dict(islice(self._marks.items(), 1000))
         pieces = [_cut(x) for x in texts]
         starts = list({x[0] for x in pieces if x and x[0]})
         firsts = dict(zip(starts, self._ids(starts))) if starts else {}

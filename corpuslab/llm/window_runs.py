@@ -15,9 +15,9 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def prefix_hashes(data: np.ndarray, base: np.uint64 = _BASE) -> tuple[np.ndarray, np.ndarray]:
     """Polynomial hashes of all prefixes of the bytes, and the powers of the base."""
-    powers = np.full(len(data) + 1, _BASE, np.uint64)
+    powers = np.full(len(data) + 1, base, np.uint64)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
     hashes = np.zeros(len(data) + 1, np.uint64)
@@ -33,9 +33,12 @@ class Runs:
     windows: np.ndarray  # number of windows
 
 
-def window_runs(data: np.ndarray, width: int) -> Runs:
+def window_runs(data: np.ndarray, width: int, base: int = int(_BASE)) -> Runs:
     """Runs of consecutive windows that share their least gram of ``GRAM`` bytes.
 
+    ``base`` is the odd base of the content hashes. If nobody can know it beforehand, nobody
+    can write different texts whose hashes are equal.
+
     Which gram of a window is least follows from its bytes alone, so equal windows
     always carry the same gram, wherever they are.
     """
@@ -52,9 +55,9 @@ def window_runs(data: np.ndarray, width: int) -> Runs:
         span += step
     starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
     windows = np.diff(np.r_[starts, n])
-    hashes, powers = prefix_hashes(data)
+    hashes, powers = prefix_hashes(data, np.uint64(base))
     ends = starts + windows + width - 1
-    inverse = np.uint64(pow(int(_BASE), -1, 2**64))
+    inverse = np.uint64(pow(base, -1, 2**64))
     back = np.full(len(data) + 1, inverse, np.uint64)
     back[0] = 1
     np.multiply.accumulate(back, out=back)

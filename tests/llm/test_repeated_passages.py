@@ -69,3 +69,10 @@ def test_query_equals_plain_python(spark, scratch):
 def test_empty_table(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     assert document_repeats(spark, scratch).count() == 0
+
+
+def test_texts_written_to_collide_stay_whole(spark):
+    # Made up for this test: these two have equal polynomial hashes for one well-known base.
+    pair = ["obasdrnnxptzawwsltivcgeykfokmbzkszpfnkntvcxgecnoth", "ghcyfsoltuwyeupwntivcgeykfokmbzkstngmionvbrihcvipg"]
+    docs = spark.createDataFrame(list(enumerate(pair, 1)), "doc_id long, text string")
+    assert [r["removed"] for r in without_repeats(docs).collect()] == [[], []]
