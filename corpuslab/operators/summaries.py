@@ -154,6 +154,8 @@ def histogram_density(values: DataFrame, value_col: str, grid: int = 200, bins:
 
 
 QUARTILES = (0.25, 0.5, 0.75)
+# A quantile sketch gives a value whose rank is off by 1 / accuracy of all values at most.
+SKETCH_ACCURACY = 2000
 # Buckets per narrowing pass.
 SELECT_BUCKETS = 1024
 
@@ -172,36 +174,41 @@ def exact_order_statistics(
 ) -> DataFrame:
     """``<groups>, _rank, _v``: the value at each 0-based rank of ``targets`` (``<groups>, _rank``).
 
-    Exact selection without sorting the data. Each pass splits every target's
-    current value range into ``buckets`` equal-width buckets and counts values
+    Exact selection without sorting the data. ``targets`` may also name ``_near_lo`` and
+    ``_near_hi``, values that the wanted one probably lies between, as well as the group's ``_min``
+    and ``_max``; else a first pass finds the latter and starts from them. Each pass splits
+    every target's range into ``buckets`` equal-width buckets and counts values
     per bucket, with partial aggregation in every task; the target's rank
-    then falls into one bucket, which becomes the next range. A target is done
-    when its range holds a single value; every pass leaves out the range's lowest
-    or highest value, and mostly all but a thousandth of it. Only the per-target state (at most ``buckets``
-    rows per target) reaches the driver between passes.
+    then falls into one bucket, which becomes the next range, or beside a range that was
+    guessed wrong, which only costs a pass. A target is done when its range holds a single value. Only the
+    per-target state (at most ``buckets`` rows per target) reaches the driver between passes.
     """
     spark = values.sparkSession
     v = F.col(value_col).cast("double")
     base = values.select(*group_cols, v.alias("_v"))
-    state = (
-        base.groupBy(*group_cols)
-        .agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count(F.lit(1)).alias("_n"))
-        .join(targets.select(*group_cols, "_rank").distinct(), group_cols)
-        .select(*group_cols, "_rank", "_lo", "_hi", F.col("_n").alias("_in"), F.lit(0).cast("long").alias("_below"))
-    )
+    guessed = "_near_lo" in targets.columns
+    if guessed:
+        state = targets.select(*group_cols, "_rank", F.col("_near_lo").alias("_lo"), F.col("_near_hi").alias("_hi"), "_min", "_max")
+    else:
+        ends = base.groupBy(*group_cols).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+        state = ends.join(targets.select(*group_cols, "_rank"), group_cols).select(
+            *group_cols, "_rank", F.col("_min").alias("_lo"), F.col("_max").alias("_hi"), "_min", "_max"
+        )
+    # How many values lie below a range is known once it was counted, and from the start for the widest range.
+    state = state.dropDuplicates([*group_cols, "_rank"]).withColumn("_below", F.lit(None if guessed else 0).cast("long"))
     rows = [r.asDict() for r in state.collect()]
     keys = [*group_cols, "_rank"]
     schema = state.schema
 
-    while todo := [r for r in rows if r["_lo"] != r["_hi"]]:
+    while todo := [r for r in rows if r["_lo"] != r["_hi"] or r["_below"] is None]:
         bounds = spark.createDataFrame(todo, schema)
         width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
         # A width that rounds to zero still parts the lowest value from the others.
         place = F.when(width > 0, F.floor((F.col("_v") - F.col("_lo")) / width)).when(F.col("_v") > F.col("_lo"), 1).otherwise(0)
-        bucket = F.least(place, F.lit(buckets - 1)).cast("int")
+        bucket = F.when(F.col("_v") < F.col("_lo"), -1).otherwise(F.least(place, F.lit(buckets - 1))).cast("int")
         counted = (
             base.join(F.broadcast(bounds), group_cols)
-            .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+            .where((F.col("_v") <= F.col("_hi")) & (F.col("_below").isNull() | (F.col("_v") >= F.col("_lo"))))
             .groupBy(*keys, bucket.alias("_b"))
             .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
             .collect()
@@ -212,12 +219,14 @@ def exact_order_statistics(
         narrowed = {}
         for r in todo:
             key = tuple(r[k] for k in keys)
-            below = r["_below"]
-            for c in sorted(by_target[key], key=lambda c: c["_b"]):
+            below = r["_below"] or 0
+            for c in sorted(by_target.get(key, []), key=lambda c: c["_b"]):
                 if below + c["_c"] > r["_rank"]:
-                    narrowed[key] = {**r, "_lo": c["_bmin"], "_hi": c["_bmax"], "_in": c["_c"], "_below": below}
+                    narrowed[key] = {**r, "_lo": c["_bmin"], "_hi": c["_bmax"], "_below": below}
                     break
                 below += c["_c"]
+            else:  # beyond a guessed range
+                narrowed[key] = {**r, "_lo": r["_hi"], "_hi": r["_max"], "_below": None}
         rows = [narrowed.get(tuple(r[k] for k in keys), r) for r in rows]
 
     return spark.createDataFrame(
@@ -231,8 +240,8 @@ def box_stats(values: DataFrame, group_cols: list[str], value_col: str, id_col:
 
     Quartiles interpolate between the values at ranks ``floor(p(n-1))`` and
     ``ceil(p(n-1))``, found by exact selection
-    (:func:`exact_order_statistics`): a few counting passes instead of sorting
-    the data, so even a group holding most rows is never gathered in one task.
+    (:func:`exact_order_statistics`): a quantile sketch says between which values they
+    lie, and mostly one counting pass finds them there, instead of sorting the data, so even a group holding most rows is never gathered in one task.
     Whiskers are conditional minima and maxima, combined per task before the
     shuffle. ``id_col`` is not needed for the numbers and is accepted so the
     outlier report can share the arguments.
@@ -240,15 +249,19 @@ def box_stats(values: DataFrame, group_cols: list[str], value_col: str, id_col:
     spark = values.sparkSession
     v = F.col(value_col).cast("double")
     base = values.select(*group_cols, v.alias("_v"))
-    counts = [r.asDict() for r in base.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n")).collect()]
+    around = [p + side * 2 / SKETCH_ACCURACY for p in QUARTILES for side in (-1, 1)]
+    sketch = F.percentile_approx("_v", around, SKETCH_ACCURACY)
+    found = base.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"), sketch.alias("_near"))
+    counts = [r.asDict() for r in found.collect()]
     wanted = []
     for r in counts:
-        for p in QUARTILES:
+        for i, p in enumerate(QUARTILES):
             pos = (r["n"] - 1) * p
             for rank in {math.floor(pos), math.ceil(pos)}:
-                wanted.append((*[r[g] for g in group_cols], int(rank)))
+                wanted.append((*[r[g] for g in group_cols], int(rank), *r["_near"][2 * i : 2 * i + 2], r["_min"], r["_max"]))
     group_schema = base.select(*group_cols).schema
-    targets = spark.createDataFrame(wanted, _with_fields(group_schema, [("_rank", T.LongType())]))
+    doubles = [(name, T.DoubleType()) for name in ("_near_lo", "_near_hi", "_min", "_max")]
+    targets = spark.createDataFrame(wanted, _with_fields(group_schema, [("_rank", T.LongType()), *doubles]))
     at = {tuple(row)[:-1]: row["_v"] for row in exact_order_statistics(base, group_cols, "_v", targets).collect()}
     rows = []
     for r in counts:

@@ -4,10 +4,9 @@
   across tasks, 1% relative standard error;
 * most frequent terms: ``approx_top_k``, a mergeable frequent-items sketch of
   bounded size, in one aggregation;
-* common terms and their document counts: Spark's partial aggregation keeps one
-  counter per (task, term) before the shuffle, so these counts are exact and
-  the error bound holds with zero error; the report keeps only the heavy part
-  of the distribution.
+* common terms and their document counts: the number of lines bounds a term's
+  number of documents, so only terms on enough lines are counted exactly, and
+  the error bound holds with zero error.
 
 Quantile sketches of the saved tables live with their jobs
 (:func:`corpuslab.plans.term_totals.approx_term_totals_quantiles`,
@@ -47,15 +46,17 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 def approx_report_document_frequency(spark: SparkSession, tables_dir: str, share: float = COMMON_SHARE) -> DataFrame:
     """``term, document_count`` of every term found in at least ``share`` of the documents.
 
-    Document frequency needs only distinct (document, term) pairs, so repeated
-    lines need no de-duplication; pairs are combined per task before the shuffle.
+    A term is on at least as many lines as in documents, so lines are counted first (one counter
+    per term and task), and only terms on enough lines go into the distinct
+    (document, term) pairs that are counted exactly. Repeated lines change neither step's outcome.
     """
     lines = read_report_lines(spark, tables_dir)
     n_docs = lines.select(F.count_distinct(file_basename("file_path"))).scalar()
-    pairs = lines.select(
+    on_lines = lines.select(
         file_basename("file_path").alias("file_name"), F.explode(F.array_distinct(letter_tokens("line"))).alias("term")
-    ).distinct()
-    df = stats.document_frequency(pairs)
+    )
+    frequent = on_lines.groupBy("term").agg(F.count(F.lit(1)).alias("n_lines")).where(F.col("n_lines") >= F.lit(share) * n_docs)
+    df = stats.document_frequency(on_lines.join(frequent.select("term"), "term", "left_semi").distinct())
     return df.where(F.col("document_count") >= F.lit(share) * n_docs).select(
         "term", F.col("document_count").cast("long")
     )

@@ -60,3 +60,8 @@ def test_deciles_within_rank_error(spark, folder):
     for r in rows:
         ranks = [i + 1 for i, v in enumerate(vals) if v == r["value"]]
         assert any(abs(k - r["p"] * n) <= 0.001 * n for k in ranks)
+
+
+def test_rare_terms_are_left_out_before_pairs_are_made_distinct(spark, folder):
+    plan = approx.approx_report_document_frequency(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("file_name") < plan.index("Join LeftSemi") < plan.index("n_lines")  # from the last step to the first

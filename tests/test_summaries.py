@@ -103,3 +103,29 @@ def test_exact_selection_through_narrowing_passes(spark):
     assert len(got) == sum(sizes.values())
     for r in got:
         assert r["_v"] == expected[r["g"]][r["_rank"]]
+
+
+def _counting_passes(monkeypatch, spark):
+    """Counts how often bounds are sent out, once for each counting pass."""
+    seen, broadcast = [], summaries.F.broadcast
+    monkeypatch.setattr(summaries.F, "broadcast", lambda df: (seen.append(df.columns), broadcast(df))[1])
+    return lambda: sum("_below" in columns for columns in seen)
+
+
+def test_quartiles_of_smooth_data_take_two_counting_passes_at_most(spark, monkeypatch):
+    passes = _counting_passes(monkeypatch, spark)
+    r = np.random.default_rng(4)
+    groups = {"a": r.lognormal(0, 2, 30_000), "b": r.normal(5, 1, 4_000), "c": np.array([2.0, 1.0])}
+    df = spark.createDataFrame([(g, float(x)) for g, values in groups.items() for x in values], "g string, w double")
+    got = {b["g"]: (b["q1"], b["median"], b["q3"]) for b in summaries.box_stats(df, ["g"], "w", "g").collect()}
+    for g, values in groups.items():
+        assert got[g] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]), rel=1e-12)
+    assert passes() <= 2
+
+
+@pytest.mark.parametrize("near", [(-5.0, -1.0), (0.0, 3.0), (50.0, 50.0), (98.0, 99.0), (200.0, 300.0)])
+def test_a_wrong_guess_still_ends_at_the_exact_value(spark, near):
+    df = spark.createDataFrame([(1, float(x)) for x in range(100)], "g int, w double")
+    rows = [(1, rank, *near, 0.0, 99.0) for rank in (0, 50, 99)]
+    targets = spark.createDataFrame(rows, "g int, _rank long, _near_lo double, _near_hi double, _min double, _max double")
+    assert {r["_rank"]: r["_v"] for r in summaries.exact_order_statistics(df, ["g"], "w", targets).collect()} == {0: 0.0, 50: 50.0, 99: 99.0}
