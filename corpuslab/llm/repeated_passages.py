@@ -3,18 +3,18 @@
 A text is a row of overlapping 50-byte windows. Runs of windows are grouped by a
 short string of bytes that equal windows always agree on, so repeats meet in one
 group wherever they are. A run that an earlier document holds as a whole is removed
-at once. Where runs of a group differ, their windows are suffixes of the runs' text:
+at once, and a run whose group has no other content is done. The rest is cut again,
+by strings nearly as long as a window, and judged in the same way: a common line
+brings many texts together at first, but few of them also agree on what surrounds it.
+Where runs of such a group still differ, their windows are suffixes of the runs' text:
 they are put in order by a hash-compared merge sort, equal neighbours are confirmed
-byte by byte, and all but those of the earliest document are removed. A group that is
-too large for one task is compared in parts; windows that no earlier document of their
-part holds are then compared between the parts.
+byte by byte, and all but those of the earliest document are removed.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +23,17 @@ from pyspark.sql import functions as F
 
 from corpuslab.llm.common import read, stored, whole_text
 from corpuslab.llm.suffix_order import Suffixes, sorted_within
-from corpuslab.llm.window_runs import window_runs
+from corpuslab.llm.window_runs import GRAM, window_runs
 
 WIDTH = 50
+#: In the second cut, windows of a group agree on all but this many of their bytes.
+FREE_BYTES = 6
 #: Windows that are sorted together at least, if there are as many.
 SORTED_WINDOWS = 500_000
-#: Windows of one group that are compared together; a larger group is split into parts of about this size.
-PART_WINDOWS = 1 << 15
 #: A place is the first window's byte times 2^32 plus the number of windows.
 _SHIFT = 32
+_WINDOWS = (1 << _SHIFT) - 1
 RUN_SQL = "gram long, content long, doc_id long, place long"
-PART_SQL = "gram long, part long, doc_id long, place long, data binary"
 
 
 def _bytes(text: pa.Scalar) -> np.ndarray:
@@ -48,15 +48,28 @@ def _batch(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["gram", "content", "doc_id", "place"])
 
 
-def _runs(texts: DataFrame, width: int) -> DataFrame:
-    """One row per run of windows of every text; contents are hashed with a base drawn for this table alone."""
+def _covered(places: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` windows, whether one of the places has it."""
+    starts = places >> _SHIFT
+    change = np.bincount(starts, minlength=n + 1)[: n + 1] - np.bincount(np.minimum(starts + (places & _WINDOWS), n), minlength=n + 1)[: n + 1]
+    return np.cumsum(change[:n]) > 0
+
+
+def _runs(texts: DataFrame, width: int, gram: int) -> DataFrame:
+    """One row per run of windows of every text, or of the windows at its ``places`` if it has that column.
+
+    Contents are hashed with a base drawn for this table alone.
+    """
     base = int.from_bytes(os.urandom(8)) | 1
+    some = "places" in texts.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, n = [], 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                r = window_runs(_bytes(text), width, base)
+            for i, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text"))):
+                data = _bytes(text)
+                among = _covered(batch.column("places")[i].values.to_numpy(), max(len(data) - width + 1, 0)) if some else None
+                r = window_runs(data, width, base, gram, among)
                 held.append((r.gram, r.content, np.full(len(r.start), doc_id), r.start << _SHIFT | r.windows))
                 n += len(r.start)
                 if n > 100_000:
@@ -68,75 +81,62 @@ def _runs(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(run, RUN_SQL)
 
 
-def _judged(runs: DataFrame, part_windows: int) -> DataFrame:
-    """Runs with the ``part`` of their group that they are compared in; null if an earlier document holds the whole run.
+def _judged(runs: DataFrame) -> DataFrame:
+    """``gram, doc_id, place, differs``: runs that an earlier document holds whole, and those whose group has other contents.
 
     Rows come in order of gram, content and document. Of each content only the
-    earliest document's rows go on, so large groups of copies pass by, and runs whose
-    group has no other content end here. Groups of up to ``part_windows`` windows are part 0,
-    larger ones are split into parts 1, 2 and so on; no more than a part is held.
+    earliest document's rows can differ, so large groups of copies pass by, and runs whose
+    group has no other content end here. No more than one content's rows are held.
     """
     names = ["gram", "content", "doc_id", "place"]
 
-    def rows(columns: list[np.ndarray], which: np.ndarray, part: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    def rows(columns: list[np.ndarray], which: np.ndarray, differs: bool) -> Iterator[pa.RecordBatch]:
         if which.any():
             gram, _, doc_id, place = (pa.array(c[which]) for c in columns)
-            parts = pa.nulls(len(gram), pa.int64()) if part is None else pa.array(part[which])
-            yield pa.RecordBatch.from_arrays([gram, doc_id, place, parts], ["gram", "doc_id", "place", "part"])
-
-    def parts(gram: np.ndarray, content: np.ndarray, windows: np.ndarray, gone: int) -> tuple[np.ndarray, np.ndarray]:
-        """Whether a row's group has more than one content, and its part; ``gone`` windows of the first group came before."""
-        first = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
-        last = np.r_[first[1:], len(gram)] - 1
-        n, before = last - first + 1, np.where(first == 0, gone, 0)
-        ahead = np.cumsum(windows) - windows
-        ahead += np.repeat(before - ahead[first], n)
-        part = np.where(np.repeat(np.add.reduceat(windows, first) + before > part_windows, n), 1 + ahead // part_windows, 0)
-        return np.repeat((content[first] != content[last]) | (before > 0), n), part
+            yield pa.RecordBatch.from_arrays([gram, doc_id, place, pa.array(np.full(len(gram), differs))], ["gram", "doc_id", "place", "differs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, gone = [np.empty(0, np.int64)] * 4, 0
+        held, ahead = [np.empty(0, np.int64)] * 4, None  # the last content, and the gram of the one ahead of it
         for batch in batches:
+            if not batch.num_rows:
+                continue
             columns = [np.concatenate(x) for x in zip(held, _numpy(batch, names))]
             gram, content, doc_id, _ = columns
-            new = np.r_[True, (gram[1:] != gram[:-1]) | (content[1:] != content[:-1])]
-            earliest = doc_id[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
-            yield from rows(columns, doc_id > earliest)
-            columns = [c[doc_id == earliest] for c in columns]
-            gram, content, _, place = columns
-            windows = place & (1 << _SHIFT) - 1
-            several, part = parts(gram, content, windows, gone)
-            # The last group may go on. Once it has parts, only its last content is held.
-            cut = done = int(np.searchsorted(gram, gram[-1]))
-            if part[-1]:
-                done = len(gram) - int((content[cut:] == content[-1]).sum())
-            yield from rows([c[:done] for c in columns], several[:done], part[:done])
-            held, gone = [c[done:] for c in columns], int(windows[cut:done].sum()) + (0 if cut else gone)
-        if len(held[0]):
-            yield from rows(held, *parts(*held[:2], held[3] & (1 << _SHIFT) - 1, gone))
+            first = np.flatnonzero(np.r_[True, (gram[1:] != gram[:-1]) | (content[1:] != content[:-1])])
+            sizes = np.diff(np.r_[first, len(gram)])
+            earliest = np.repeat(doc_id[first], sizes) == doc_id
+            yield from rows(columns, ~earliest, False)
+            same = gram[first[1:]] == gram[first[:-1]]
+            differs = np.repeat(np.r_[ahead is not None and ahead == gram[0], same] | np.r_[same, False], sizes)
+            last = first[-1]
+            yield from rows([c[:last] for c in columns], (differs & earliest)[:last], True)
+            held = [c[last:][earliest[last:]] for c in columns]
+            ahead = gram[first[-2]] if len(first) > 1 else ahead
+        if len(held[0]) and ahead is not None and ahead == held[0][0]:
+            yield from rows(held, np.ones(len(held[0]), bool), True)
 
     ordered = runs.repartition("gram").sortWithinPartitions("gram", "content", "doc_id")
-    return ordered.mapInArrow(run, "gram long, doc_id long, place long, part long")
+    return ordered.mapInArrow(run, "gram long, doc_id long, place long, differs boolean")
 
 
-def _with_bytes(open_runs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """``gram, part, doc_id, place, data``: the runs with the bytes that their windows cover."""
-    by_text = open_runs.groupBy("doc_id").agg(F.collect_set(F.struct("gram", "part", "place")).alias("runs"))
+def _with_bytes(runs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """``gram, doc_id, place, data``: the runs with the bytes that their windows cover."""
+    by_text = runs.groupBy("doc_id").agg(F.collect_set(F.struct("gram", "place")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = batch.column("runs")
-            gram, part, place = (x.to_numpy() for x in runs.flatten().flatten())
+            gram, place = (x.to_numpy() for x in runs.flatten().flatten())
             owner = np.repeat(np.arange(len(runs)), runs.value_lengths())
             text, doc_id = [bytes(x.as_buffer()) for x in batch.column("text")], batch.column("doc_id").to_numpy()
-            spans = zip(owner.tolist(), (place >> _SHIFT).tolist(), (place & (1 << _SHIFT) - 1).tolist())
+            spans = zip(owner.tolist(), (place >> _SHIFT).tolist(), (place & _WINDOWS).tolist())
             data = [text[i][at : at + n + width - 1] for i, at, n in spans]
             for at in range(0, len(data), 100_000):
                 some = slice(at, at + 100_000)
-                columns = [pa.array(x[some]) for x in (gram, part, doc_id[owner], place)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(data[some], pa.binary())], ["gram", "part", "doc_id", "place", "data"])
+                columns = [pa.array(x[some]) for x in (gram, doc_id[owner], place)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(data[some], pa.binary())], ["gram", "doc_id", "place", "data"])
 
-    return texts.join(by_text, "doc_id").select("doc_id", "text", "runs").mapInArrow(run, PART_SQL)
+    return texts.join(by_text, "doc_id").select("doc_id", "text", "runs").mapInArrow(run, "gram long, doc_id long, place long, data binary")
 
 
 def repeated_windows(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, docs: np.ndarray, width: int) -> np.ndarray:
@@ -153,64 +153,52 @@ def repeated_windows(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, d
     return repeated
 
 
-def _compared(open_runs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, place, data``: windows that an earlier document of their part holds, with null ``data``.
+def _compared(runs: DataFrame, width: int) -> DataFrame:
+    """``doc_id, place``: windows of the runs that an earlier document of their group holds."""
 
-    Of groups with several parts, the other windows follow one by one, with their bytes.
-    """
-
-    def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        gram, part, doc_id, place = (table.column(c).to_numpy() for c in ("gram", "part", "doc_id", "place"))
-        group = np.cumsum(np.r_[False, (gram[1:] != gram[:-1]) | (part[1:] != part[:-1])])
-        first, n = place >> _SHIFT, place & (1 << _SHIFT) - 1
+    def found(table: pa.Table) -> pa.RecordBatch:
+        gram, doc_id, place = (table.column(c).to_numpy() for c in ("gram", "doc_id", "place"))
+        group = np.cumsum(np.r_[False, gram[1:] != gram[:-1]])
+        first, n = place >> _SHIFT, place & _WINDOWS
         joined = b"".join(table.column("data").to_pylist())
         owner = np.repeat(np.arange(len(n)), n)
         inside = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
         starts = np.repeat(np.cumsum(n + width - 1) - (n + width - 1), n) + inside
         repeated = repeated_windows(np.frombuffer(joined, np.uint8), starts, group[owner], doc_id[owner], width)
-
-        def rows(owner: np.ndarray, inside: np.ndarray, windows: np.ndarray | int, data: pa.Array) -> pa.RecordBatch:
-            places = (first[owner] + inside) << _SHIFT | windows
-            return pa.RecordBatch.from_arrays([pa.array(doc_id[owner]), pa.array(places), data], ["doc_id", "place", "data"])
-
         # Neighbouring windows of one run become one place again.
         begins = np.flatnonzero(repeated & np.r_[True, ~repeated[:-1] | (owner[1:] != owner[:-1])])
         ends = np.flatnonzero(repeated & np.r_[~repeated[1:] | (owner[1:] != owner[:-1]), True]) + 1
-        if len(begins):
-            yield rows(owner[begins], inside[begins], ends - begins, pa.nulls(len(begins), pa.binary()))
-        others = np.flatnonzero(~repeated & (part[owner] > 0))
-        for at in range(0, len(others), 100_000):
-            some = others[at : at + 100_000]
-            yield rows(owner[some], inside[some], 1, pa.array([joined[i : i + width] for i in starts[some].tolist()], pa.binary()))
+        places = (first[owner[begins]] + inside[begins]) << _SHIFT | (ends - begins)
+        return pa.RecordBatch.from_arrays([pa.array(doc_id[owner[begins]]), pa.array(places)], ["doc_id", "place"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, windows = [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
                 held.append(batch.slice(at, 4096))
-                windows += int((held[-1].column("place").to_numpy() & (1 << _SHIFT) - 1).sum())
+                windows += int((held[-1].column("place").to_numpy() & _WINDOWS).sum())
                 if windows >= SORTED_WINDOWS:
                     table = pa.Table.from_batches(held)
-                    gram, part = table.column("gram").to_numpy(), table.column("part").to_numpy()
-                    if cut := len(gram) - int(((gram == gram[-1]) & (part == part[-1])).sum()):
-                        yield from found(table.slice(0, cut))
+                    gram = table.column("gram").to_numpy()
+                    if cut := int(np.searchsorted(gram, gram[-1])):
+                        yield found(table.slice(0, cut))
                         held, windows = table.slice(cut).combine_chunks().to_batches(), 0
         if held:
-            yield from found(pa.Table.from_batches(held))
+            yield found(pa.Table.from_batches(held))
 
-    return open_runs.repartition("gram", "part").sortWithinPartitions("gram", "part").mapInArrow(run, "doc_id long, place long, data binary")
+    return runs.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, "doc_id long, place long")
 
 
 def _spans(places: np.ndarray, width: int) -> list[tuple[int, int]]:
     """Maximal stretches of bytes that the windows at these places cover."""
     places = np.sort(places)
     starts = places >> _SHIFT
-    ends = np.maximum.accumulate(starts + (places & (1 << _SHIFT) - 1) + width - 1)
+    ends = np.maximum.accumulate(starts + (places & _WINDOWS) + width - 1)
     new = np.flatnonzero(np.r_[True, starts[1:] > ends[:-1]])
     return list(zip(starts[new].tolist(), ends[np.r_[new[1:], len(ends)] - 1].tolist()))
 
 
-def without_repeats(docs: DataFrame, width: int = WIDTH, part_windows: int = PART_WINDOWS) -> DataFrame:
+def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``doc_id, n_bytes, removed, kept`` for every row of ``doc_id, text``.
 
     ``removed`` are the stretches of UTF-8 bytes (start, end) that windows of
@@ -221,14 +209,13 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, part_windows: int = PAR
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text(F.col("text")).alias("text"))
     named = texts.where("doc_id IS NOT NULL")
-    judged = stored(_judged(_runs(named, width), part_windows), "judged-runs")
-    open_runs = _with_bytes(judged.where("part IS NOT NULL"), named.dropDuplicates(["doc_id"]), width)
-    compared = stored(_compared(open_runs, width), "repeated-windows")
-    # What is first in its part may still come later than the same bytes in another part.
-    others = compared.where("data IS NOT NULL")
-    earliest = others.groupBy("data").agg(F.min("doc_id").alias("earliest"))
-    places = [judged.where("part IS NULL"), compared.where("data IS NULL"), others.join(earliest, "data").where("doc_id > earliest")]
-    repeats = reduce(DataFrame.union, (x.select("doc_id", "place") for x in places)).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    judged = stored(_judged(_runs(named, width, GRAM)), "judged-runs")
+    places = judged.where("differs").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    again = _runs(named.join(places, "doc_id"), width, max(GRAM, width - FREE_BYTES))
+    rejudged = stored(_judged(again), "rejudged-runs")
+    compared = _compared(_with_bytes(rejudged.where("differs"), named, width), width)
+    whole = judged.where("NOT differs").union(rejudged.where("NOT differs")).select("doc_id", "place")
+    repeats = whole.union(compared).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

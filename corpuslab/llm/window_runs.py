@@ -33,11 +33,20 @@ class Runs:
     windows: np.ndarray  # number of windows
 
 
-def window_runs(data: np.ndarray, width: int, base: int = int(_BASE)) -> Runs:
-    """Runs of consecutive windows that share their least gram of ``GRAM`` bytes.
+def _gram_hashes(data: np.ndarray, gram: int, hashes: np.ndarray, back: np.ndarray) -> np.ndarray:
+    """Hashes of all strings of ``gram`` bytes; those of ``GRAM`` bytes are read as two words, which is faster."""
+    if gram != GRAM:
+        return _mixed((hashes[gram:] - hashes[:-gram]) * back[: len(data) - gram + 1])
+    eight = np.lib.stride_tricks.as_strided(data.view(np.uint8), (len(data) - 7, 8), (1, 1)).copy().view(np.uint64).ravel()
+    return _mixed(_mixed(eight[: -GRAM + 8]) + eight[GRAM - 8 :])
+
+
+def window_runs(data: np.ndarray, width: int, base: int = int(_BASE), gram: int = GRAM, among: np.ndarray | None = None) -> Runs:
+    """Runs of consecutive windows that share their least gram of ``gram`` bytes.
 
     ``base`` is the odd base of the content hashes. If nobody can know it beforehand, nobody
-    can write different texts whose hashes are equal.
+    can write different texts whose hashes are equal. ``among`` tells for every window whether
+    it counts; runs then hold only windows that do.
 
     Which gram of a window is least follows from its bytes alone, so equal windows
     always carry the same gram, wherever they are.
@@ -46,20 +55,23 @@ def window_runs(data: np.ndarray, width: int, base: int = int(_BASE)) -> Runs:
     if n < 1:
         none = np.empty(0, np.int64)
         return Runs(none, none, none, none)
-    eight = np.lib.stride_tricks.as_strided(data.view(np.uint8), (len(data) - 7, 8), (1, 1)).copy().view(np.uint64).ravel()
-    least = _mixed(_mixed(eight[: -GRAM + 8]) + eight[GRAM - 8 :])
-    span, grams = 1, width - GRAM + 1
+    hashes, powers = prefix_hashes(data, np.uint64(base))
+    back = np.full(len(data) + 1, pow(base, -1, 2**64), np.uint64)
+    back[0] = 1
+    np.multiply.accumulate(back, out=back)
+    least = _gram_hashes(data, gram, hashes, back)
+    span, grams = 1, width - gram + 1
     while span < grams:  # minimum over windows of 1, 2, 4, ... grams
         step = min(span, grams - span)
         least = np.minimum(least[:-step], least[step:])
         span += step
-    starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    new = np.r_[True, least[1:] != least[:-1]]
+    if among is not None:
+        new[1:] |= among[1:] != among[:-1]
+    starts = np.flatnonzero(new)
     windows = np.diff(np.r_[starts, n])
-    hashes, powers = prefix_hashes(data, np.uint64(base))
+    if among is not None:
+        starts, windows = starts[among[starts]], windows[among[starts]]
     ends = starts + windows + width - 1
-    inverse = np.uint64(pow(base, -1, 2**64))
-    back = np.full(len(data) + 1, inverse, np.uint64)
-    back[0] = 1
-    np.multiply.accumulate(back, out=back)
     content = _mixed((hashes[ends] - hashes[starts]) * back[starts] + ends.astype(np.uint64) - starts.astype(np.uint64))
     return Runs(least[starts].view(np.int64), content.view(np.int64), starts, windows)

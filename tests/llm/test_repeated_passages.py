@@ -55,17 +55,23 @@ def test_query_equals_plain_python(spark, scratch):
     want = plain(rows)
     for doc_id, *found in out:
         assert tuple(found) == want[doc_id] if doc_id is not None else found[1] == 0
-    # Large groups are compared in parts, and groups may go on from batch to batch, with the same result.
+    # Groups and contents may go on from batch to batch, with the same result.
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     try:
-        for part_windows in (1, 100):
-            for r in without_repeats(spark.read.parquet(f"{scratch}/documents.parquet"), part_windows=part_windows).where("doc_id IS NOT NULL").collect():
-                n_removed = sum(x["end"] - x["start"] for x in r["removed"])
-                assert (r["n_bytes"], n_removed, len(r["removed"]), hashlib.sha256(r["kept"]).hexdigest()) == want[r["doc_id"]]
+        assert sorted(map(str, out)) == sorted(str(tuple(x)) for x in document_repeats(spark, scratch).collect())
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_common_line_in_different_surroundings(spark, scratch):
+    r = random.Random(3)
+    line = "all rights to this page are reserved by its owner, 2024"
+    rows = [(i, f"{r.randrange(30)} {r.choice('abc')}{line}{r.choice('xy')}{r.randrange(50)}" * r.choice([1, 1, 2])) for i in range(2000)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    want = plain(rows)
+    assert {i: tuple(found) for i, *found in document_repeats(spark, scratch).collect()} == want
+
+
 def test_empty_table(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     assert document_repeats(spark, scratch).count() == 0
