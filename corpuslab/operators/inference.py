@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,10 +33,14 @@ def mixture(prior: np.ndarray, term_shares: np.ndarray, counts: np.ndarray, tole
     return g / g.sum()
 
 
+def _term_shares(term_weights: list[list[float]]) -> np.ndarray:
+    weights = np.array(term_weights)
+    return np.exp(digamma(weights) - digamma(weights.sum(axis=1))[:, None])
+
+
 def mixture_inference(doc_concentration: list[float], term_weights: list[list[float]]) -> Callable:
     """A column function of ``terms, counts`` (arrays; null: none) that gives a document's topic weights."""
-    prior, weights = np.array(doc_concentration), np.array(term_weights)
-    shares = np.exp(digamma(weights) - digamma(weights.sum(axis=1))[:, None])
+    prior, shares = np.array(doc_concentration), _term_shares(term_weights)
 
     @F.pandas_udf("array<double>")
     def infer(terms: pd.Series, counts: pd.Series) -> pd.Series:
@@ -43,3 +48,25 @@ def mixture_inference(doc_concentration: list[float], term_weights: list[list[fl
         return pd.Series([mixture(prior, shares[:, t], c) if t is not None else mixture(prior, shares, none) for t, c in zip(terms, counts)])
 
     return infer
+
+
+def summed_topic_gains(bags: DataFrame, topics: list[int], doc_concentration: list[float], term_weights: list[list[float]]) -> DataFrame:
+    """``topic, term_index, gain``: the counts of ``terms, counts`` rows, dealt out to topics by the stored model and summed.
+
+    Every task adds up its own documents first, so what is shuffled depends on the
+    model's size and the number of tasks, not on the documents.
+    """
+    prior, shares = np.array(doc_concentration), _term_shares(term_weights)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gains = np.zeros(shares.shape)
+        for batch in batches:
+            for terms, counts in zip(batch["terms"], batch["counts"]):
+                g = mixture(prior, shares[:, terms], counts) * (prior.sum() + counts.sum())
+                p = np.exp(digamma(g) - digamma(g.sum()))[:, None] * shares[:, terms]
+                gains[:, terms] += counts * p / p.sum(axis=0)
+        topic, term = np.nonzero(gains)
+        yield pd.DataFrame({"topic": np.array(topics)[topic], "term_index": term, "gain": gains[topic, term]})
+
+    dealt = bags.select("terms", "counts").mapInPandas(run, "topic int, term_index int, gain double")
+    return dealt.groupBy("topic", "term_index").agg(F.sum("gain").alias("gain"))

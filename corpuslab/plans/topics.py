@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from corpuslab.functions.stopwords import ENGLISH_STOP_WORDS
 from corpuslab.functions.text import file_basename
 from corpuslab.operators import topics
-from corpuslab.operators.inference import mixture_inference
+from corpuslab.operators.inference import mixture_inference, summed_topic_gains
+from corpuslab.operators.documents import assign_dense_ids
 from corpuslab.operators.features import MAX_DF, MIN_DF
+from corpuslab.plans.report_texts import text_lines
 from corpuslab.plans.vectors import FIT_PARAMS, build_features, count_vectors, vectorize_with_vocabulary
 from corpuslab.session import latest_output, new_run_dir
 from corpuslab.sources.sinks import save_vocabulary_model, write_parquet
@@ -199,7 +201,6 @@ def infer_topics(model_path: str, lines: DataFrame, vocab: DataFrame, n_terms: i
     are ignored and documents without kept counts get all-zero mixtures.
     """
     from corpuslab.operators import features
-    from corpuslab.operators.documents import assign_dense_ids
 
     model = topics.load_model(model_path)
     cells = vectorize_with_vocabulary(lines, vocab)
@@ -210,6 +211,11 @@ def infer_topics(model_path: str, lines: DataFrame, vocab: DataFrame, n_terms: i
     return mixtures.join(ids, "id").select("file_name", "topic", "weight")
 
 
+def _bags(cells: DataFrame) -> DataFrame:
+    """``file_name, terms, counts``: each document's kept counts as two arrays."""
+    return cells.groupBy("file_name").agg(F.collect_list("term_index").alias("terms"), F.collect_list(F.col("tf").cast("double")).alias("counts"))
+
+
 def _mixtures_of_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_name, w``: every report's topic weights under the stored model, all 0 without a kept count."""
     lines = read_report_lines(spark, tables_dir)
@@ -217,9 +223,7 @@ def _mixtures_of_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame
     # One row per topic, one weight per vocabulary term: fixed with the model.
     model = spark.read.parquet(table_path(tables_dir, "saved_topic_model")).orderBy("topic").collect()
     infer = mixture_inference([r["doc_concentration"] for r in model], [r["term_weights"] for r in model])
-    bags = vectorize_with_vocabulary(lines, vocab).groupBy("file_name").agg(
-        F.collect_list("term_index").alias("terms"), F.collect_list(F.col("tf").cast("double")).alias("counts")
-    )
+    bags = _bags(vectorize_with_vocabulary(lines, vocab))
     names = lines.select(file_basename("file_path").alias("file_name")).distinct()
     return names.join(bags, "file_name", "left").select("file_name", infer("terms", "counts").alias("w"))
 
@@ -232,14 +236,82 @@ def infer_topics_new_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _mixtures_of_stored_model(spark, tables_dir).select("file_name", F.posexplode("w").alias("topic", "weight"))
 
 
+def report_years(files: DataFrame) -> DataFrame:
+    """``file_name, year``: the year (UTC) of the last change of any delivered file of a name."""
+    day = F.floor(F.unix_seconds(F.max("modified_at")) / 86400).cast("int")
+    return files.groupBy(file_basename("file_path").alias("file_name")).agg(F.year(F.date_from_unix_date(day)).alias("year"))
+
+
 def topic_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``year, topic, n_documents, share``: how much of each year's reports every topic takes up.
 
     A report's year is that of the last change (UTC) of any delivered file of its
     name, null if none was delivered. Reports with no weight on any topic are left out.
     """
-    day = F.floor(F.unix_seconds(F.max("modified_at")) / 86400).cast("int")
-    years = read_report_files(spark, tables_dir).groupBy(file_basename("file_path").alias("file_name")).agg(F.year(F.date_from_unix_date(day)).alias("year"))
+    years = report_years(read_report_files(spark, tables_dir))
     mixtures = _mixtures_of_stored_model(spark, tables_dir).where(F.exists("w", lambda x: x > 0))
     weights = mixtures.join(years, "file_name", "left").select("year", F.posexplode("w").alias("topic", "weight"))
     return weights.groupBy("year", "topic").agg(F.count("*").alias("n_documents"), F.avg("weight").alias("share"))
+
+
+def update_topic_model_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Add what the reports say about each topic's terms to the stored model, and store the new model under ``out_dir``.
+
+    The table ``saved_topic_model`` there has the form of the one that was read,
+    which stays as it is.
+    """
+    vocab = read_table(spark, tables_dir, "vocab_model")
+    saved = spark.read.parquet(table_path(tables_dir, "saved_topic_model"))
+    model = saved.orderBy("topic").collect()  # one row per topic, one weight per vocabulary term
+    cells = write_parquet(vectorize_with_vocabulary(read_report_lines(spark, tables_dir), vocab), new_run_dir(spark, "kept_counts"))
+    gains = summed_topic_gains(_bags(cells), [r["topic"] for r in model], [r["doc_concentration"] for r in model], [r["term_weights"] for r in model])
+    totals = cells.groupBy("term_index").agg(F.sum("tf").cast("long").alias("term_count"))
+    weights = saved.select("topic", F.posexplode("term_weights").alias("term_index", "stored"))
+    gain = F.coalesce("gain", F.lit(0.0))
+    updated = weights.join(vocab, "term_index").join(totals, "term_index", "left").join(gains, ["topic", "term_index"], "left").select(
+        "topic", "term_index", "term", F.coalesce("term_count", F.lit(0).cast("long")).alias("term_count"), gain.alias("gain"), (F.col("stored") + gain).alias("weight")
+    )
+    result = write_parquet(updated, f"{out_dir}/topic_term_gains")
+    by_index = F.sort_array(F.collect_list(F.struct("term_index", "weight")))
+    learned = result.groupBy("topic").agg(F.transform(by_index, lambda x: x["weight"]).alias("term_weights"))
+    write_parquet(saved.select("topic", "doc_concentration").join(learned, "topic"), f"{out_dir}/saved_topic_model")
+    return result
+
+
+def update_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topic, term_index, term, term_count, gain, weight``: the stored model after learning from the reports, without a refit."""
+    return update_topic_model_to(spark, tables_dir, new_run_dir(spark, "updated_topic_model"))
+
+
+def describe_folder_to(texts: DataFrame, out_dir: str, max_iter: int = ONLINE_MAX_ITER, n_terms: int = 10, min_df: float = MIN_DF) -> DataFrame:
+    """``file_path, topic, weight, topic_terms``: what each text file is mainly about, by topics fitted on all of them.
+
+    Stores the vocabulary, the model and all topic mixtures under ``out_dir``.
+    Files without a kept count have no topic, weight 0 and no terms.
+    """
+    spark = texts.sparkSession
+    lines = write_parquet(text_lines(texts), f"{out_dir}/report_lines")
+    ids = write_parquet(assign_dense_ids(lines, "file_path", "file"), f"{out_dir}/files")
+    # Documents go by base name; a number as the path keeps files of one name in different folders apart.
+    numbered = lines.join(ids, "file_path").select(F.col("file").cast("string").alias("file_path"), "line_no", "line")
+    feats = build_features(numbered, stop_words=ENGLISH_STOP_WORDS, min_df=min_df)
+    save_vocabulary_model(feats.terms, f"{out_dir}/vocabulary_model", min_tf=float(feats.min_tf), **FIT_PARAMS | {"minDF": float(min_df)})
+    data = topics.lda_input(count_vectors(feats))
+    model = topics.fit_online_lda(data, k=ONLINE_K, max_iter=max_iter)
+    topics.save_model(model, f"{out_dir}/model")
+    named = feats.doc_ids.select("id", F.col("file_name").cast("long").alias("file")).join(ids, "file")
+    mixtures = topics.mixture_arrays(model, data).join(named, "id").select("file_path", "topic_distribution")
+    mixtures = write_parquet(mixtures, f"{out_dir}/topic_mixtures")
+
+    described = topics.decode_terms(topics.describe_topics(model, n_terms), feats.vocab)
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "term")))
+    terms = described.groupBy("topic").agg(F.transform(ranked, lambda x: x["term"]).alias("topic_terms"))
+    weight = F.array_max("topic_distribution")
+    heaviest = F.when(weight > 0, F.array_position("topic_distribution", weight) - 1).cast("int")
+    found = mixtures.select("file_path", heaviest.alias("topic"), weight.alias("weight")).join(F.broadcast(terms), "topic", "left")
+    return found.select("file_path", "topic", "weight", F.coalesce("topic_terms", F.array().cast("array<string>")).alias("topic_terms"))
+
+
+def describe_report_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_path, topic, weight, topic_terms``: the main topic of every report file, in words."""
+    return describe_folder_to(read_table(spark, tables_dir, "report_texts"), new_run_dir(spark, "folder_overview"))

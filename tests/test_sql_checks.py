@@ -2,7 +2,7 @@
 
 import pytest
 
-from corpuslab.plans import corpus, mixtures, report_texts, saved_outputs, term_totals, vectors
+from corpuslab.plans import corpus, mixtures, report_texts, saved_outputs, search, term_totals, vectors, word_use
 from corpuslab.plans.sql_checks import load_sql
 from corpuslab.streaming import jobs as streaming
 from sqlcompare import compare, tables_dir
@@ -57,6 +57,9 @@ JOBS = [
     ("dominant_topic_share", mixtures.dominant_topic_share),
     ("topic_coherence", mixtures.topic_coherence),
     ("similar_reports", report_texts.similar_reports),
+    ("search_reports", search.search_reports),
+    ("emerging_terms", word_use.emerging_terms),
+    ("report_phrases", word_use.report_phrases),
     ("latest_report_deliveries", streaming.latest_report_deliveries),
     ("incremental_report_ingest", streaming.incremental_report_ingest),
     ("stream_term_count_lines", streaming.stream_term_count_lines),
