@@ -9,6 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Terms of documents whose topic weights are calculated together.
+TERMS_AT_ONCE = 20_000
+
 
 def digamma(x: np.ndarray) -> np.ndarray:
     """Derivative of the log gamma function for positive numbers."""
@@ -19,18 +22,44 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return shift + np.log(x) - 0.5 / x - y * (1 / 12 - y * (1 / 120 - y * (1 / 252 - y / 240)))
 
 
-def mixture(prior: np.ndarray, term_shares: np.ndarray, counts: np.ndarray, tolerance: float = 1e-6, most: int = 2000) -> np.ndarray:
-    """Variational topic weights of one document; ``term_shares`` has a row per topic, a column per term of it."""
-    if not len(counts):
-        return np.zeros(len(prior))
-    g = prior + counts.sum() / len(prior)
+def _converged(prior: np.ndarray, shares: np.ndarray, counts: np.ndarray, sizes: np.ndarray, tolerance: float, most: int) -> np.ndarray:
+    """Topic weights, not yet scaled, of documents with ``sizes`` terms each; ``shares`` and ``counts`` have a row per term of each."""
+    found, left = np.empty((len(sizes), len(prior))), np.arange(len(sizes))
+    first = np.cumsum(sizes) - sizes
+    g = prior + np.add.reduceat(counts, first)[:, None] / len(prior)
     for _ in range(most):
-        p = np.exp(digamma(g) - digamma(g.sum()))[:, None] * term_shares
-        new = prior + (p / p.sum(axis=0)) @ counts
-        done, g = np.abs(new - g).max() < tolerance, new
-        if done:
+        e = np.exp(digamma(g) - digamma(g.sum(axis=1))[:, None])
+        dealt = counts / np.einsum("tk,tk->t", np.repeat(e, sizes, axis=0), shares)
+        new = prior + e * np.add.reduceat(shares * dealt[:, None], first)
+        moving = np.abs(new - g).max(axis=1) >= tolerance
+        found[left] = g = new
+        if not moving.any():
             break
-    return g / g.sum()
+        if not moving.all():  # finished documents take no further part
+            rows = np.repeat(moving, sizes)
+            shares, counts, sizes, left, g = shares[rows], counts[rows], sizes[moving], left[moving], g[moving]
+            first = np.cumsum(sizes) - sizes
+    return found
+
+
+def mixtures(
+    prior: np.ndarray, term_shares: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], tolerance: float = 1e-6, most: int = 2000
+) -> np.ndarray:
+    """Variational topic weights, a row per document, from its terms and their counts; zeros for documents without terms.
+
+    ``term_shares`` has a row per topic and a column per vocabulary term. Documents are
+    calculated together, about ``TERMS_AT_ONCE`` terms at a time.
+    """
+    found = np.zeros((len(terms), len(prior)))
+    sizes = np.array([len(t) for t in terms], int)
+    filled = np.flatnonzero(sizes)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes[filled]) // TERMS_AT_ONCE)) + 1
+    for some in np.split(filled, cuts):
+        if len(some):
+            shares = term_shares.T[np.concatenate([terms[i] for i in some])]
+            g = _converged(prior, shares, np.concatenate([counts[i] for i in some]).astype(float), sizes[some], tolerance, most)
+            found[some] = g / g.sum(axis=1, keepdims=True)
+    return found
 
 
 def _term_shares(term_weights: list[list[float]]) -> np.ndarray:
@@ -44,8 +73,9 @@ def mixture_inference(doc_concentration: list[float], term_weights: list[list[fl
 
     @F.pandas_udf("array<double>")
     def infer(terms: pd.Series, counts: pd.Series) -> pd.Series:
-        none = np.empty(0)
-        return pd.Series([mixture(prior, shares[:, t], c) if t is not None else mixture(prior, shares, none) for t, c in zip(terms, counts)])
+        none = np.empty(0, int)
+        bags = [(none, none) if t is None else (t, c) for t, c in zip(terms, counts)]
+        return pd.Series(list(mixtures(prior, shares, [t for t, _ in bags], [c for _, c in bags])))
 
     return infer
 
@@ -61,8 +91,9 @@ def summed_topic_gains(bags: DataFrame, topics: list[int], doc_concentration: li
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gains = np.zeros(shares.shape)
         for batch in batches:
-            for terms, counts in zip(batch["terms"], batch["counts"]):
-                g = mixture(prior, shares[:, terms], counts) * (prior.sum() + counts.sum())
+            weights = mixtures(prior, shares, list(batch["terms"]), list(batch["counts"]))
+            for g, terms, counts in zip(weights, batch["terms"], batch["counts"]):
+                g = g * (prior.sum() + counts.sum())
                 p = np.exp(digamma(g) - digamma(g.sum()))[:, None] * shares[:, terms]
                 gains[:, terms] += counts * p / p.sum(axis=0)
         topic, term = np.nonzero(gains)

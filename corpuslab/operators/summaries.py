@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
+# Densities add up values by cells this many bandwidths wide, with this many powers each:
+# kernels within ten bandwidths of a value are then right to about 1e-11 of themselves.
+CELL_WIDTH = 0.125
+CELL_POWERS = 12
 
 
 def histogram(values: DataFrame, value_col: str, bins: int = 20) -> DataFrame:
@@ -74,6 +78,33 @@ def _bandwidth_stats(values: DataFrame, group_cols: list[str], value_col: str) -
     )
 
 
+def _kernel_sums(values: DataFrame, group_cols: list[str], grid: int) -> DataFrame:
+    """``<groups>, grid_index, ksum``: at each grid point, the sum of the kernels of all values.
+
+    ``values`` has a value ``v`` found ``m`` times, the bandwidth ``h`` and the grid's first
+    point ``a`` and ``step``; ``h`` and ``step`` are among the groups. Values fall into
+    cells of ``CELL_WIDTH`` bandwidths. With ``s`` a value's and ``d`` a grid point's distance
+    from the cell's centre in bandwidths, the kernel is ``exp(-d^2/2) exp(-s^2/2) exp(d s)``,
+    and the last factor is a power series. So a cell passes on ``CELL_POWERS`` sums over
+    its values, and only cells meet the grid.
+    """
+    v, h, a = F.col("v"), F.col("h"), F.col("a")
+    offset = (v - a) / h
+    cells = values.where(v.isNotNull()).withColumn("cell", F.floor(offset / F.lit(CELL_WIDTH)))
+    s = offset - (F.col("cell") + 0.5) * F.lit(CELL_WIDTH)
+    cells = cells.withColumn("s", s).withColumn("w", F.col("m") * F.exp(-F.col("s") * F.col("s") / 2.0))
+    sums = [F.sum(F.col("w") * F.pow("s", F.lit(float(p))) / float(math.factorial(p))).alias(f"s{p}") for p in range(CELL_POWERS)]
+    points = (
+        cells.groupBy(*group_cols, "cell").agg(*sums)
+        .withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
+        .withColumn("d", F.col("grid_index") * F.col("step") / h - (F.col("cell") + 0.5) * F.lit(CELL_WIDTH))
+    )
+    series = F.col(f"s{CELL_POWERS - 1}")
+    for p in reversed(range(CELL_POWERS - 1)):
+        series = series * F.col("d") + F.col(f"s{p}")
+    return points.groupBy(*group_cols, "grid_index").agg(F.sum(F.exp(-F.col("d") * F.col("d") / 2.0) * series).alias("ksum"))
+
+
 def kernel_density(
     values: DataFrame,
     value_col: str,
@@ -85,8 +116,7 @@ def kernel_density(
 
     The grid of each group runs from ``min - pad*h`` to ``max + pad*h`` in
     ``grid`` points. Equal values are collapsed to ``(value, multiplicity)``
-    first; each distinct value then adds its kernel at every grid point and the
-    sums are combined per task before the shuffle, so nothing pairs values with
+    first and then summed by cells, so nothing pairs values with the grid or with
     each other and no group is gathered in one task. Per-group statistics (one
     row per group) are joined back to the values.
     """
@@ -99,18 +129,8 @@ def kernel_density(
     a = F.col("vmin") - F.lit(pad_bandwidths) * F.col("h")
     b = F.col("vmax") + F.lit(pad_bandwidths) * F.col("h")
     step = (b - a) / F.lit(float(grid - 1))
-    # One row per (distinct value, grid point); explode and arithmetic stay in
-    # generated code, and the sums are combined per task before the shuffle.
-    points = collapsed.join(stats, groups).select(
-        *groups, "v", "m", "n", "h", a.alias("a"), step.alias("step"),
-        F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_index"),
-    )
-    x = F.col("a") + F.col("grid_index") * F.col("step")
-    contributions = points.select(
-        *groups, "grid_index", "n", "h", "a", "step",
-        (F.col("m") * F.exp(-F.pow((x - F.col("v")) / F.col("h"), 2) / 2.0)).alias("k"),
-    )
-    summed = contributions.groupBy(*groups, "grid_index", "n", "h", "a", "step").agg(F.sum("k").alias("ksum"))
+    located = collapsed.join(stats.select(*groups, "n", "h", a.alias("a"), step.alias("step")), groups)
+    summed = _kernel_sums(located, [*groups, "n", "h", "a", "step"], grid)
     return summed.select(
         *groups,
         F.col("grid_index").cast("int").alias("grid_index"),
@@ -135,15 +155,10 @@ def histogram_density(values: DataFrame, value_col: str, grid: int = 200, bins:
     h = s * n ** -0.2
     step = (hi - lo) / (grid - 1)
     collapsed = values.groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("m"))
-    points = collapsed.select("v", "m", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_index"))
-    x = F.lit(lo) + F.col("grid_index") * F.lit(step)
-    contributions = points.select(
-        "grid_index", (F.col("m") * F.exp(-F.pow((x - F.col("v")) / F.lit(h), 2) / 2.0)).alias("k")
-    )
+    located = collapsed.select("v", "m", F.lit(h).alias("h"), F.lit(lo).alias("a"), F.lit(step).alias("step"))
     density = F.col("ksum") / F.lit(n * h * SQRT_2PI)
     return (
-        contributions.groupBy("grid_index")
-        .agg(F.sum("k").alias("ksum"))
+        _kernel_sums(located, ["h", "step"], grid)
         .select(
             F.col("grid_index").cast("int").alias("grid_index"),
             (F.lit(lo) + F.col("grid_index") * F.lit(step)).alias("x"),

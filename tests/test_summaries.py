@@ -68,6 +68,30 @@ def test_density_of_two_points(spark):
     assert rows[1]["density"] == pytest.approx(0.465980, abs=1e-6)
 
 
+def test_density_by_cells_equals_the_direct_sum(spark):
+    rng = np.random.default_rng(3)
+    groups = {"even": rng.uniform(-5, 5, 900), "far": np.r_[rng.pareto(1.5, 1500), 900.0], "copies": np.r_[np.zeros(700), rng.normal(0, 1e-3, 80)]}
+    df = spark.createDataFrame([(g, float(v)) for g, vals in groups.items() for v in vals] + [("even", None)], "g string, v double")
+    density = summaries.kernel_density(df, "v", ["g"], grid=100)
+    got = {}
+    for r in density.orderBy("g", "grid_index").collect():
+        got.setdefault(r["g"], []).append((r["x"], r["density"]))
+    for g, vals in groups.items():
+        x, found = np.array(got[g]).T
+        h = vals.std(ddof=1) * len(vals) ** -0.2
+        assert x == pytest.approx(np.linspace(vals.min() - 2 * h, vals.max() + 2 * h, 100))
+        direct = np.exp(-(((x[:, None] - vals) / h) ** 2) / 2).sum(axis=1) / (len(vals) * h * math.sqrt(2 * math.pi))
+        assert np.abs(found - direct).max() < 1e-9 * direct.max()
+        seen = direct > 1e-20 * direct.max()
+        assert found[seen] == pytest.approx(direct[seen], rel=1e-9)
+
+
+def test_only_cells_meet_the_grid(spark):
+    plan = summaries.kernel_density(_values(spark, [0, 1]), "v", ["g"])._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    grid, cells = (next(i for i, line in enumerate(plan) if word in line) for word in ("Generate explode", "AS s11"))
+    assert grid < cells  # plans are printed from the last step to the first
+
+
 def test_density_skips_degenerate_groups(spark):
     df = _values(spark, [7, 7, 7]).unionByName(_values(spark, [1.0], group="single"))
     assert summaries.kernel_density(df, "v", ["g"], grid=10).count() == 0

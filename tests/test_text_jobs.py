@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from corpuslab.operators.inference import digamma, mixture
+from corpuslab.operators.inference import digamma, mixtures
 from corpuslab.operators.topics import load_model
 from corpuslab.plans import search, topic_count, topics, word_use
 from corpuslab.plans.vectors import vectorize_with_vocabulary
@@ -15,6 +15,31 @@ from corpuslab.sources.tables import read_report_lines, read_table
 from corpuslab.sources.textfiles import scan_whole_files
 
 
+def one_mixture(prior, shares, counts):
+    """Topic weights of one document, calculated by itself; ``shares`` has a column per term of it."""
+    g = prior + counts.sum() / len(prior)
+    for _ in range(2000):
+        p = np.exp(digamma(g) - digamma(g.sum()))[:, None] * shares
+        new = prior + (p / p.sum(axis=0)) @ counts
+        done, g = np.abs(new - g).max() < 1e-6, new
+        if done:
+            break
+    return g / g.sum()
+
+
+def test_documents_calculated_together_get_their_own_mixtures(monkeypatch):
+    rng = np.random.default_rng(5)
+    prior, shares = rng.uniform(0.05, 1, 6), rng.dirichlet(np.full(300, 0.3), 6) + 1e-9
+    sizes = [0, 1, 300, 7, 0, 40, 2, 120, 0]
+    terms = [rng.choice(300, n, replace=False) for n in sizes]
+    counts = [rng.integers(1, 50, n) for n in sizes]
+    expected = [one_mixture(prior, shares[:, t], c) if len(t) else np.zeros(6) for t, c in zip(terms, counts)]
+    for at_once in (1, 100, 20_000):
+        monkeypatch.setattr("corpuslab.operators.inference.TERMS_AT_ONCE", at_once)
+        assert np.abs(mixtures(prior, shares, terms, counts) - expected).max() < 1e-9
+    assert mixtures(prior, shares, [], []).shape == (0, 6)
+
+
 def test_index_of_a_folder_answers_later_searches(spark, scratch):
     folder = f"{scratch}/reports"
     os.mkdir(folder)
@@ -95,7 +120,7 @@ def test_model_learns_what_documents_add(spark, data_dir, scratch):
     gains = np.zeros(weights.shape)
     for cells in documents.values():
         t, c = (np.array(x) for x in zip(*cells))
-        g = mixture(prior, shares[:, t], c.astype(float)) * (prior.sum() + c.sum())
+        g = one_mixture(prior, shares[:, t], c.astype(float)) * (prior.sum() + c.sum())
         for term, n in cells:
             p = np.exp(digamma(g)) * shares[:, term]
             gains[:, term] += n * p / p.sum()
