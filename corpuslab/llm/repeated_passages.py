@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from corpuslab.llm.common import read, stored, whole_text
 from corpuslab.llm.suffix_order import Suffixes, sorted_within
-from corpuslab.llm.window_runs import GRAM, window_runs
+from corpuslab.llm.window_runs import GRAM, PRIME, ContentHashes, window_runs
 
 WIDTH = 50
 #: In the second cut, windows of a group agree on all but this many of their bytes.
@@ -60,16 +60,17 @@ def _runs(texts: DataFrame, width: int, gram: int) -> DataFrame:
 
     Contents are hashed with a base drawn for this table alone.
     """
-    base = int.from_bytes(os.urandom(8)) | 1
+    base = 2 + int.from_bytes(os.urandom(16)) % (int(PRIME) - 2)
     some = "places" in texts.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contents = ContentHashes(base)
         for batch in batches:
             held, n = [], 0
             for i, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text"))):
                 data = _bytes(text)
                 among = _covered(batch.column("places")[i].values.to_numpy(), max(len(data) - width + 1, 0)) if some else None
-                r = window_runs(data, width, base, gram, among)
+                r = window_runs(data, width, contents, gram, among)
                 held.append((r.gram, r.content, np.full(len(r.start), doc_id), r.start << _SHIFT | r.windows))
                 n += len(r.start)
                 if n > 100_000:

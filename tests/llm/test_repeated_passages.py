@@ -7,6 +7,7 @@ import numpy as np
 
 from corpuslab.llm.repeated_passages import document_repeats, without_repeats
 from corpuslab.llm.suffix_order import Suffixes, sorted_within
+from corpuslab.llm.window_runs import GRAM, PRIME, ContentHashes, _gram_hashes, window_runs
 
 
 def test_suffixes_are_in_order():
@@ -82,3 +83,29 @@ def test_texts_written_to_collide_stay_whole(spark):
     pair = ["obasdrnnxptzawwsltivcgeykfokmbzkszpfnkntvcxgecnoth", "ghcyfsoltuwyeupwntivcgeykfokmbzkstngmionvbrihcvipg"]
     docs = spark.createDataFrame(list(enumerate(pair, 1)), "doc_id long, text string")
     assert [r["removed"] for r in without_repeats(docs).collect()] == [[], []]
+
+
+def test_content_hashes_equal_plain_arithmetic():
+    r = np.random.default_rng(8)
+    data, p = r.integers(0, 256, 3000).astype(np.uint8), int(PRIME)
+    for base in (2, p - 1, 1234567890123456789 % p):
+        hashes = ContentHashes(base)
+        starts, ends = np.array([0, 5, 2950, 7]), np.array([3000, 80, 3000, 8])
+        for some in (data[:100], data):
+            inside = ends <= len(some)
+            want = [sum((int(x) + 1) * pow(base, i, p) for i, x in enumerate(some[a:b])) % p for a, b in zip(starts[inside], ends[inside])]
+            assert hashes.of(some, starts[inside], ends[inside]).tolist() == want
+
+
+def test_texts_that_collide_for_every_base_stay_whole(spark):
+    # Made up for this test: a string of low hash recurs in every window, so each text is one run. Between its
+    # places, one letter follows the Thue-Morse sequence in one text and its opposite in the other.
+    # Polynomial hashes modulo a power of two can't tell the two apart.
+    r = np.random.default_rng(1)
+    many = r.integers(97, 123, 6_000_000).astype(np.uint8)
+    at = int(np.argmin(_gram_hashes(many, GRAM)))
+    low, own = many[at : at + GRAM].tobytes().decode(), [r.integers(97, 123, 17).astype(np.uint8).tobytes().decode() for _ in range(1024)]
+    pair = ["".join(low + x + "xy"[i.bit_count() % 2 ^ flip] for i, x in enumerate(own)) for flip in (0, 1)]
+    assert all(len(window_runs(np.frombuffer(x.encode(), np.uint8), 50, ContentHashes(3)).start) == 1 for x in pair)
+    docs = spark.createDataFrame([(1, pair[0]), (2, pair[1]), (3, pair[0])], "doc_id long, text string")
+    assert {r["doc_id"]: len(r["kept"]) for r in without_repeats(docs).collect()} == {1: len(pair[0]), 2: len(pair[0]), 3: 0}
