@@ -1,9 +1,8 @@
 """How the sources of a language differ in the words that they use.
 
-Terms are counted per source as fixed-width digests; texts of terms stay in the files
-where each task put them. For terms common enough to be kept, the smallest and largest text
-under a digest are compared: if they differ, the digest stands for several terms and is
-split by text. Of the kept terms, texts are joined back only for those that a report lists.
+Terms are counted per source under fixed-width digests, by which all counts are dealt out
+once. Terms that share a digest are counted apart and numbered. Only terms common enough to be
+kept are stored; their texts are joined back only for those that a report lists.
 """
 
 from __future__ import annotations
@@ -76,20 +75,18 @@ def _term_counts(docs: DataFrame, digest_bits: int) -> DataFrame:
     return docs.mapInArrow(run, "lang string, source string, digest long, term string, n long, n_docs long")
 
 
-def _kept_terms(counts: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
-    """Terms in ``min_docs`` documents of their language with their count in every source, and the texts of digests.
+def _kept_terms(counts: DataFrame, min_docs: int) -> DataFrame:
+    """``lang, digest, nth, term, n, sources``: terms in ``min_docs`` documents of their language, counted in every source.
 
-    ``lang, digest, split, n, sources``: ``split`` is null unless the digest stands for several terms.
+    ``nth`` tells terms apart that share a digest. Every step groups by the digest at least, so the counts move once.
     """
-    common = counts.groupBy("lang", "digest").agg(F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= min_docs)
-    common = stored(common.select("digest").distinct(), "common-digests")
-    texts = stored(counts.join(common, "digest").groupBy("digest").agg(F.min("term").alias("least"), F.max("term").alias("greatest")), "digest-texts")
-    split = F.when(F.col("least") != F.col("greatest"), F.col("term")).alias("split")
-    by_source = counts.join(texts, "digest").groupBy("lang", "digest", split, "source").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
-    terms = by_source.groupBy("lang", "digest", "split").agg(
-        F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"), F.collect_list(F.struct("source", "n")).alias("sources")  # one entry per source
+    by_source = counts.repartition("digest").groupBy("digest", "lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    in_language = F.sum("n_docs").over(Window.partitionBy("digest", "lang", "term"))
+    common = by_source.withColumn("n_docs", in_language).where(F.col("n_docs") >= min_docs)
+    terms = common.groupBy("digest", "lang", "term").agg(
+        F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("sources")  # one entry per source
     )
-    return stored(terms.where(F.col("n_docs") >= min_docs).drop("n_docs"), "kept-terms"), texts
+    return stored(terms.withColumn("nth", F.row_number().over(Window.partitionBy("digest", "lang").orderBy("term"))), "kept-terms")
 
 
 def share(n: str, total: str, n_terms: str) -> str:
@@ -142,9 +139,9 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     ``digest_bits`` save nothing; they let tests bring about digests that several terms share.
     """
     docs = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    terms, texts = _kept_terms(stored(_term_counts(docs, digest_bits), "term-counts"), min_docs)
+    terms = _kept_terms(_term_counts(docs, digest_bits), min_docs)
     languages = _languages(docs, terms)
-    known = terms.withColumnRenamed("n", "n_lang").join(languages, "lang").withColumn("found", F.map_from_entries("sources"))
+    known = terms.drop("term").withColumnRenamed("n", "n_lang").join(languages, "lang").withColumn("found", F.map_from_entries("sources"))
     each = f"transform(all, s -> {share('coalesce(found[s.source], 0)', 's.total', 'n_terms')}) AS shares"
     distances = _distances(known.selectExpr("lang", each))
 
@@ -153,10 +150,11 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
 
     one = known.selectExpr("*", "inline(filter(all, s -> found[s.source] IS NOT NULL)) AS (source, source_total)")
-    above = one.selectExpr("lang", "source", "digest", "split", f"({share('found[source]', 'source_total', 'n_terms')}) - ({share('n_lang', 'total', 'n_terms')}) AS value").where("value > 0")
+    above = one.selectExpr("lang", "source", "digest", "nth", f"({share('found[source]', 'source_total', 'n_terms')}) - ({share('n_lang', 'total', 'n_terms')}) AS value").where("value > 0")
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"))
     listed = above.withColumn("rank", F.rank().over(by_value)).where(F.col("rank") <= top_terms)  # with all that tie for the last rank
-    named = listed.join(texts, "digest").select("lang", "source", F.lit("term").alias("part"), F.coalesce("split", "least").alias("item"), "value")
+    texts = terms.select("lang", "digest", "nth", "term")
+    named = listed.join(texts, ["lang", "digest", "nth"]).select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
 
     ranks = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     ranked = pairs.union(named).withColumn("rank", F.row_number().over(ranks))

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from corpuslab.llm import divergence
 from corpuslab.llm.divergence import source_divergence
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -51,3 +52,16 @@ def test_equals_plain_counting_also_where_terms_share_a_digest(spark, rows, dige
 
 def test_without_documents(spark):
     assert source_divergence(spark.createDataFrame([], "lang string, source string, text string")).count() == 0
+
+
+def test_counts_of_all_terms_are_moved_once_and_never_stored(spark, rows, monkeypatch):
+    plans = {}
+
+    def stored(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return df
+
+    monkeypatch.setattr(divergence, "stored", stored)
+    source_divergence(spark.createDataFrame(rows, "lang string, source string, text string"), min_docs=6)
+    assert sorted(plans) == ["kept-terms", "languages"]
+    assert plans["kept-terms"].count("Exchange") == 1
