@@ -3,12 +3,14 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpuslab.plans import corpus
 from corpuslab.session import OUTPUT_DIR_CONF
 from corpuslab.sources import line_buckets
+from corpuslab.sources.tables import SCHEMAS
 from corpuslab.streaming import jobs
 from corpuslab.streaming.upsert_log import UpsertLog
 from sqlcompare import normalise, tables_dir
@@ -193,3 +195,13 @@ def test_registered_stream_goes_on_where_it_stopped(spark, scratch):
         assert len(os.listdir(f"{scratch}/out/stream_term_counts")) == 1
     finally:
         spark.conf.unset(OUTPUT_DIR_CONF)
+
+
+@pytest.mark.parametrize("start", [jobs.run_stream_term_counts, jobs.run_stream_clean_reports])
+def test_lines_are_tokenised_after_they_are_dealt_out(spark, scratch, monkeypatch, start):
+    plans = []
+    monkeypatch.setattr(jobs, "_start", lambda df, *_: plans.append(df._jdf.queryExecution().analyzed().toString()))
+    spark.createDataFrame([("a/x.txt", 0, "some words")], SCHEMAS["report_lines"]).write.parquet(f"{scratch}/in/report_lines.parquet")
+    start(spark, f"{scratch}/in", f"{scratch}/out")
+    later, earlier = plans[0].split("Deduplicate")
+    assert "regexp_replace" in later and "regexp_replace" not in earlier
