@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 # ASCII whitespace as Java's \s defines it: space, tab, LF, VT, FF, CR.
 ASCII_WHITESPACE = " \\t\\n\\x0B\\f\\r"
-# Characters that letter cleaning deletes: anything but a letter or ASCII
+# Runs that letter cleaning deletes: anything but a letter or ASCII
 # whitespace, plus the CJK unified ideographs block.
-LETTER_CLEAN_PATTERN = "[^\\p{L}" + ASCII_WHITESPACE + "]|[\\x{4E00}-\\x{9FFF}]"
+LETTER_CLEAN_PATTERN = "[[^\\p{L}" + ASCII_WHITESPACE + "]\\x{4E00}-\\x{9FFF}]+"
 # Separator of letter tokens: one or more ASCII whitespace characters.
 WHITESPACE_RUN_PATTERN = "[" + ASCII_WHITESPACE + "]+"
 # A word token: a maximal run of ASCII letters, digits and underscore.

@@ -30,8 +30,10 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
     Copies of a line are identical, so a plain ``distinct`` removes them with a
     hash aggregation (keeping one value per key with ``first`` would need a sort).
+    Lines are dealt out first: copies are few, so comparing lines where they are
+    read saves next to nothing, and one task would hold all lines of a large file.
     """
-    return lines.select("file_path", "line_no", "line").distinct()
+    return lines.select("file_path", "line_no", "line").repartition("file_path", "line_no").distinct()
 
 
 def line_tokens(

@@ -52,10 +52,13 @@ def clean_reports_without_stop_words(spark: SparkSession, tables_dir: str) -> Da
 
 
 def tokenize_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``file_path, line_no, file_name, tokens``: letter tokens of every distinct line."""
-    return documents.line_tokens(read_report_lines(spark, tables_dir)).select(
-        "file_path", "line_no", "file_name", "tokens"
-    )
+    """``file_path, line_no, file_name, tokens``: letter tokens of every distinct line.
+
+    They are stored first, so that lines are tokenised once and in parallel, even
+    if the result is read several times or gathered into a single file.
+    """
+    tokens = documents.line_tokens(read_report_lines(spark, tables_dir))
+    return write_parquet(tokens.select("file_path", "line_no", "file_name", "tokens"), new_run_dir(spark, "line_tokens"))
 
 
 def report_basenames(spark: SparkSession, tables_dir: str) -> DataFrame:

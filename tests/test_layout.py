@@ -80,3 +80,19 @@ def test_scans_read_only_needed_columns(spark):
 def test_corpus_statistics_have_no_window(spark):
     for df in (corpus.report_term_stats(spark, tables_dir("sf0.01")), corpus.assign_report_ids(spark, tables_dir("sf0.01"))):
         assert "Window" not in _plan(df)
+
+
+def test_lines_are_dealt_out_before_copies_are_dropped(spark):
+    lines = spark.createDataFrame([("a.txt", 1, "net cash"), ("a.txt", 1, "net cash"), ("a.txt", 2, None)], "file_path string, line_no long, line string")
+    found = documents.distinct_lines(lines)
+    assert sorted(found.collect(), key=lambda r: r["line_no"]) == [("a.txt", 1, "net cash"), ("a.txt", 2, None)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")  # the tree has the last step first
+
+
+def test_line_tokens_are_ready_when_gathered(spark, tmp_path):
+    lines = [("in/a.txt", 1, "Net cash, year-end"), ("in/a.txt", 1, "Net cash, year-end"), ("in/a.txt", 2, None)]
+    spark.createDataFrame(lines, "file_path string, line_no long, line string").write.parquet(f"{tmp_path}/report_lines.parquet")
+    found = corpus.tokenize_report_lines(spark, str(tmp_path)).coalesce(1)
+    assert "regexp_replace" not in _plan(found)
+    assert [r["tokens"] for r in found.orderBy("line_no").collect()] == [["net", "cash", "yearend"], []]
