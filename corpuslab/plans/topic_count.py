@@ -37,7 +37,7 @@ def judge_topic_counts(texts: DataFrame, ks: Iterable[int] = SWEEP_KS, max_iter:
     held_out = F.col("id") % HOLD_OUT == 0
     lines = numbered.where(~held_out).select(F.col("id").cast("string").alias("file_path"), F.lit(0).cast("long").alias("line_no"), F.col("text").alias("line"))
     feats = build_features(lines, stop_words=ENGLISH_STOP_WORDS, min_df=min_df)
-    data = topics.lda_input(count_vectors(feats))
+    data = topics.lda_input(count_vectors(feats), n_docs=feats.n_docs)
 
     tokens = numbered.where(held_out).select("id", F.posexplode(letter_tokens("text", stop_words=ENGLISH_STOP_WORDS)).alias("at", "term"))
     known = tokens.join(F.broadcast(feats.vocab.select("term", "term_index")), "term")  # no larger than the vocabulary may be

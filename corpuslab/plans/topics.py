@@ -55,7 +55,7 @@ def online_lda_job_to(
     """
     feats = build_features(read_report_lines(spark, tables_dir))
     vectors = count_vectors(feats, value_col=value_col, out_col="features")
-    data = topics.lda_input(vectors)
+    data = topics.lda_input(vectors, n_docs=feats.n_docs)
     model = topics.fit_online_lda(data, k=k, max_iter=max_iter, seed=seed)
     if show:
         _show_topics(topics.describe_topics(model, TOP_TERMS), feats.vocab, TOP_TERMS)
@@ -98,7 +98,7 @@ def topic_words(
     bounds below 1 are fractions of the number of documents.
     """
     feats = build_features(lines, stop_words=stop_words, min_df=min_df, max_df=max_df)
-    data = topics.lda_input(count_vectors(feats, value_col=value_col))
+    data = topics.lda_input(count_vectors(feats, value_col=value_col), n_docs=feats.n_docs)
     model = topics.fit_online_lda(data, k=k, max_iter=max_iter, seed=seed)
     described = topics.describe_topics(model, n_terms)
     data.unpersist()
@@ -130,7 +130,7 @@ def store_topic_models(spark: SparkSession, tables_dir: str, out_dir: str, max_i
     save_vocabulary_model(feats.terms, f"{out_dir}/vocabulary_model", min_tf=float(feats.min_tf), **FIT_PARAMS)
     terms, mixtures = [], []
     for name, value_col in (("counts", "tf"), ("tfidf", "tfidf")):
-        data = topics.lda_input(count_vectors(feats, value_col=value_col))
+        data = topics.lda_input(count_vectors(feats, value_col=value_col), n_docs=feats.n_docs)
         model, label = topics.fit_online_lda(data, k=ONLINE_K, max_iter=max_iter), F.lit(name).alias("model")
         described = model.describeTopics(TOP_TERMS)
         terms.append(described.select(label, "topic", F.col("termIndices").alias("term_indices"), F.col("termWeights").alias("term_weights")))
@@ -154,7 +154,7 @@ def topic_model_from_saved_terms(spark: SparkSession, tables_dir: str) -> DataFr
 def lda_em_reports_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Fit 10-topic EM LDA on the count vectors, save it, decode its ten top words per topic."""
     feats = build_features(read_report_lines(spark, tables_dir))
-    data = topics.lda_input(count_vectors(feats))
+    data = topics.lda_input(count_vectors(feats), n_docs=feats.n_docs)
     model = topics.fit_em_lda(data, k=EM_K, max_iter=EM_MAX_ITER, seed=topics.DEFAULT_SEED)
     topics.save_model(model, f"{out_dir}/model")
     described = topics.describe_topics(topics.load_model(f"{out_dir}/model"), EM_TOP_TERMS)
@@ -178,7 +178,7 @@ def lda_topic_count_sweep(spark: SparkSession, tables_dir: str, ks=SWEEP_KS, par
     from concurrent.futures import ThreadPoolExecutor
 
     feats = build_features(read_report_lines(spark, tables_dir))
-    data = topics.lda_input(count_vectors(feats))
+    data = topics.lda_input(count_vectors(feats), n_docs=feats.n_docs)
 
     def fit_and_describe(k: int):
         model = topics.fit_online_lda(data, k=k, max_iter=ONLINE_MAX_ITER, seed=topics.DEFAULT_SEED)
@@ -296,7 +296,7 @@ def describe_folder_to(texts: DataFrame, out_dir: str, max_iter: int = ONLINE_MA
     numbered = lines.join(ids, "file_path").select(F.col("file").cast("string").alias("file_path"), "line_no", "line")
     feats = build_features(numbered, stop_words=ENGLISH_STOP_WORDS, min_df=min_df)
     save_vocabulary_model(feats.terms, f"{out_dir}/vocabulary_model", min_tf=float(feats.min_tf), **FIT_PARAMS | {"minDF": float(min_df)})
-    data = topics.lda_input(count_vectors(feats))
+    data = topics.lda_input(count_vectors(feats), n_docs=feats.n_docs)
     model = topics.fit_online_lda(data, k=ONLINE_K, max_iter=max_iter)
     topics.save_model(model, f"{out_dir}/model")
     named = feats.doc_ids.select("id", F.col("file_name").cast("long").alias("file")).join(ids, "file")
